@@ -5,7 +5,7 @@ rules run inside Spark's generated code over whole tables; no value ever
 enters Python.
 """
 
-from cartwright.functions.dates import parse_day_first_timestamp, parse_flexible_date
+from cartwright.functions.dates import ntz_literal, parse_day_first_timestamp, parse_flexible_date
 from cartwright.functions.keys import row_key, surrogate_key
 from cartwright.functions.numbers import (
     clean_amount,
@@ -41,6 +41,7 @@ __all__ = [
     "margin_pct",
     "mask_name",
     "money6",
+    "ntz_literal",
     "parse_day_first_timestamp",
     "parse_double",
     "parse_flexible_date",

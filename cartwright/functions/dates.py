@@ -33,3 +33,13 @@ def parse_flexible_date(c: Column, day_first: str = DAY_FIRST_DATE, iso: str = I
     return F.when(c.like("__/__/____"), F.try_to_date(c, day_first)).otherwise(
         F.try_to_date(c, iso)
     )
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` (or ISO text).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift the wall time.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright import functions as cf
@@ -69,7 +69,11 @@ DEFAULT_SEGMENT = "Bronze"
 # beyond it the join shuffles and AQE splits skewed product keys.
 PRODUCT_BROADCAST_MAX_ROWS = 2_000_000
 
-SUCCESS = F.col("payment_status") == "success"
+
+
+def is_success() -> Column:
+    """A line whose payment succeeded."""
+    return F.col("payment_status") == "success"
 
 
 def enrich_orders(stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ def fct_orders(enriched: DataFrame, channels: DataFrame, show_margin: bool = Fal
     return keyed.select(*cols)
 
 
-def _segment(distinct_orders) -> F.Column:
+def _segment(distinct_orders) -> Column:
     expr = None
     for floor, name in SEGMENT_BANDS:
         expr = F.when(distinct_orders >= floor, F.lit(name)) if expr is None else expr.when(distinct_orders >= floor, F.lit(name))
@@ -121,9 +125,9 @@ def customer_summary(enriched: DataFrame, as_of: dt.date) -> DataFrame:
     the row expansion of two distinct counts in one aggregate.
     """
     per_order = enriched.groupBy(*CUSTOMER_ATTRIBUTES, "order_id").agg(
-        F.max(SUCCESS).alias("_has_success"),
-        F.sum(F.when(SUCCESS, F.col("gross_amount"))).alias("_gross"),
-        F.sum(F.when(SUCCESS, cf.money6(F.col("net_amount")))).alias("_net"),
+        F.max(is_success()).alias("_has_success"),
+        F.sum(F.when(is_success(), F.col("gross_amount"))).alias("_gross"),
+        F.sum(F.when(is_success(), cf.money6(F.col("net_amount")))).alias("_net"),
         F.max("order_date").alias("_last_date"),
     )
     summary = per_order.groupBy(*CUSTOMER_ATTRIBUTES).agg(

@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from cartwright import functions as cf
 
-SUCCESS = F.col("payment_status") == "success"
-FAILED = F.col("payment_status") == "failed"
+
+
+def is_success() -> Column:
+    """A line whose payment succeeded."""
+    return F.col("payment_status") == "success"
+
+
+def is_failed() -> Column:
+    """A line whose payment failed (reported as a cancelled order)."""
+    return F.col("payment_status") == "failed"
 
 # Categories given their own revenue column in the customer pivot.
 PIVOT_CATEGORIES = ["Electronics", "Apparel", "Home Goods"]
@@ -63,14 +71,14 @@ def monthly_revenue_summary(fct: DataFrame) -> DataFrame:
     lines = with_calendar(fct)
     keys = ["order_year", "order_month"]
     summary = lines.groupBy(*keys).agg(
-        F.countDistinct(F.when(SUCCESS, F.col("order_id"))).alias("total_orders"),
-        F.sum(F.when(SUCCESS, F.col("gross_amount")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("total_gross_revenue"),
-        F.sum(F.when(SUCCESS, net6()).otherwise(F.lit(0))).cast("decimal(38,6)").alias("total_net_revenue"),
-        F.sum(F.when(SUCCESS, discount6()).otherwise(F.lit(0))).cast("decimal(38,6)").alias("total_discount_given"),
+        F.countDistinct(F.when(is_success(), F.col("order_id"))).alias("total_orders"),
+        F.sum(F.when(is_success(), F.col("gross_amount")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("total_gross_revenue"),
+        F.sum(F.when(is_success(), net6()).otherwise(F.lit(0))).cast("decimal(38,6)").alias("total_net_revenue"),
+        F.sum(F.when(is_success(), discount6()).otherwise(F.lit(0))).cast("decimal(38,6)").alias("total_discount_given"),
         F.avg("discount_pct").alias("avg_discount_pct"),
     )
     dated = lines.where(F.col("order_year").isNotNull())
-    by_category = dated.where(SUCCESS).groupBy(*keys, "category").agg(F.sum(net6()).alias("_net"))
+    by_category = dated.where(is_success()).groupBy(*keys, "category").agg(F.sum(net6()).alias("_net"))
     top_category = top_per_group(by_category, keys, "category", "_net").withColumnRenamed("category", "top_category")
     by_channel = dated.groupBy(*keys, "channel").agg(F.countDistinct("order_id").alias("_orders"))
     top_channel = top_per_group(by_channel, keys, "channel", "_orders").withColumnRenamed("channel", "top_channel")
@@ -101,8 +109,8 @@ def channel_performance_summary(fct: DataFrame) -> DataFrame:
     """
     keys = ["order_date", "channel"]
     per_order = fct.groupBy(*keys, "order_id").agg(
-        F.max(SUCCESS).alias("_ok"),
-        F.max(FAILED).alias("_failed"),
+        F.max(is_success()).alias("_ok"),
+        F.max(is_failed()).alias("_failed"),
         F.sum("gross_amount").alias("_gross"),
         F.sum(net6()).alias("_net"),
     )
@@ -133,8 +141,8 @@ def product_performance(fct: DataFrame) -> DataFrame:
     category.
     """
     agg = fct.groupBy(*PRODUCT_KEY).agg(
-        F.sum(F.when(SUCCESS, F.col("quantity")).otherwise(F.lit(0))).cast("long").alias("total_units_sold"),
-        F.sum(F.when(SUCCESS, net6()).otherwise(F.lit(0))).cast("decimal(38,6)").alias("total_net_revenue"),
+        F.sum(F.when(is_success(), F.col("quantity")).otherwise(F.lit(0))).cast("long").alias("total_units_sold"),
+        F.sum(F.when(is_success(), net6()).otherwise(F.lit(0))).cast("decimal(38,6)").alias("total_net_revenue"),
         F.avg("discount_pct").alias("avg_discount_pct"),
     )
     w = Window.partitionBy("category").orderBy(F.col("total_net_revenue").desc_nulls_last())

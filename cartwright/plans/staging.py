@@ -196,11 +196,11 @@ def line_fields() -> list[Column]:
     ]
 
 
-def stage_events(latest: DataFrame, env: str = "dev", with_pos: bool = False) -> DataFrame:
+def stage_events(latest: DataFrame, env: str = "dev", with_pos: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stage latest copies: keep live events, one cleaned row per item.
 
     Header and customer fields are computed once per event, before the items
-    are exploded.
+    are exploded. ``carry`` columns of ``latest`` are passed through.
     """
     live = latest.where(is_live(F.col("test_flag")))
     per_event = live.select(
@@ -208,14 +208,20 @@ def stage_events(latest: DataFrame, env: str = "dev", with_pos: bool = False) ->
         "event_id",
         *header_fields(),
         *customer_fields(env),
+        *carry,
         F.col("payload"),
     )
     keep = [c for c in per_event.columns if c != "payload"]
     lines = explode_items(per_event, keep).select(*keep, "pos", *line_fields())
-    cols = STG_ORDERS_COLUMNS + (["pos"] if with_pos else [])
+    cols = STG_ORDERS_COLUMNS + (["pos"] if with_pos else []) + list(carry)
     return lines.select(*cols)
 
 
+def is_stageable(test_flag: Column, items: Column) -> Column:
+    """A latest copy yields staged lines when it is live and lists at least one item."""
+    return is_live(test_flag) & (F.size(items) > 0)
+
+
 def stage_orders(raw: DataFrame, env: str = "dev", with_pos: bool = False) -> DataFrame:
     """The staged order-line table built from raw deliveries (full build)."""
     return stage_events(latest_events(valid_orders(raw)), env, with_pos)
