@@ -224,3 +224,68 @@ def stage(rows, env="dev"):
                 gross, net,
             ]))
     return out
+
+
+def replay(rows, run_times, env="dev"):
+    """Incremental staging runs: at each run time, load what is newer than the table's mark."""
+    target = []
+    for t in run_times:
+        visible = [r for r in rows if r[1] is None or r[1] < t]
+        marks = [x[0] for x in target if x[0] is not None]
+        mark = max(marks) if marks else None
+        batch = visible if mark is None else [r for r in visible if r[1] is not None and r[1] > mark]
+        staged = stage(batch, env)
+        keys = {x[1] for x in staged}
+        target = [x for x in target if x[1] not in keys] + staged
+    return target
+
+
+def _latest_state(rows, key_of, t_start, t_end, state):
+    for data, loaded, source in rows:
+        if not ((loaded is None and t_start is None) or (loaded is not None and (t_start is None or loaded >= t_start) and loaded < t_end)):
+            continue
+        if reason(data) is not None:
+            continue
+        p, _ = loads(data)
+        k = key_of(p)
+        order = (loaded is not None, loaded or dt.datetime.min, data.encode("utf-8"))
+        if k not in state or order > state[k][0]:
+            state[k] = (order, loaded, p)
+    return state
+
+
+def customer_history(rows, run_times):
+    """Timestamp-strategy history of (tier, city) per trimmed customer id."""
+    hist, state, prev = [], {}, None
+    for t in run_times:
+        state = _latest_state(rows, lambda p: trim(text(p, "customer", "id")), prev, t, state)
+        prev = t
+        for k, (_, loaded, p) in state.items():
+            tier = title(trim(text(p, "customer", "tier")))
+            city = title(trim(text(p, "customer", "address", "city")))
+            opened = [h for h in hist if h[0] == k and h[5] is None]
+            if not opened:
+                hist.append([k, tier, city, loaded, loaded, None])
+            elif opened[0][3] is not None and loaded is not None and loaded > opened[0][3]:
+                opened[0][5] = loaded
+                hist.append([k, tier, city, loaded, loaded, None])
+    return [tuple(h) for h in hist]
+
+
+def product_history(rows, run_times):
+    """Check-strategy history of (list price, availability) per trimmed product id."""
+    hist, state, prev = [], {}, None
+    for t in run_times:
+        state = _latest_state(rows, lambda p: trim(text(p, "product_id")), prev, t, state)
+        prev = t
+        for k, (_, _, p) in state.items():
+            price = double(text(p, "pricing", "list_price"))
+            avail_text = text(p, "is_available")
+            avail = avail_text is not None and trim(avail_text).lower() in ("1", "yes", "true")
+            opened = [h for h in hist if h[0] == k and h[4] is None]
+            if not opened:
+                hist.append([k, price, avail, t, None])
+            elif (opened[0][1], opened[0][2]) != (price, avail):
+                opened[0][4] = t
+                hist.append([k, price, avail, t, None])
+    return [tuple(h) for h in hist]
