@@ -19,7 +19,6 @@ from cartwright.functions.dates import ntz_literal
 from cartwright.operators.dedup import latest_per_key
 from cartwright.operators.history import scd2_check, scd2_timestamp
 from cartwright.operators.incremental import high_water_mark, newer_than, upsert
-from cartwright.operators.payload import split_rejects
 from cartwright.plans import marts, staging
 from cartwright.sources.workspace import Workspace
 
@@ -132,16 +131,22 @@ def fct_orders_monthly_runs(raw: DataFrame, products: DataFrame, channels: DataF
 # ---------------------------------------------------------------- history
 
 
+def _valid_latest(keyed: DataFrame, key: str) -> DataFrame:
+    valid = F.col("_reject_reason").isNull()
+    return latest_per_key(keyed, [key], ["_loaded_at", "data"], only=valid).drop("_reject_reason")
+
+
 def customer_state(rows: DataFrame) -> DataFrame:
-    """Latest parsed delivery per trimmed customer id (test events and every type included)."""
+    """Latest valid delivery per trimmed customer id (test events and every type included)."""
     keyed = rows.select(
         cf.trim_spaces(F.col("payload.customer.id")).alias("customer_id"),
         "_loaded_at",
         "data",
         cf.title_case(F.col("payload.customer.tier"), trim=True).alias("customer_tier"),
         cf.title_case(F.col("payload.customer.address.city"), trim=True).alias("city"),
+        "_reject_reason",
     )
-    return latest_per_key(keyed, ["customer_id"], ["_loaded_at", "data"])
+    return _valid_latest(keyed, "customer_id")
 
 
 def product_state(rows: DataFrame) -> DataFrame:
@@ -152,8 +157,9 @@ def product_state(rows: DataFrame) -> DataFrame:
         "data",
         cf.parse_double(F.col("payload.pricing.list_price")).alias("list_price"),
         cf.flag_from_text(F.col("payload.is_available"), SNAPSHOT_TRUTHY).alias("is_available"),
+        "_reject_reason",
     )
-    return latest_per_key(keyed, ["product_id"], ["_loaded_at", "data"])
+    return _valid_latest(keyed, "product_id")
 
 
 def snapshot_runs(parsed: DataFrame, ws: Workspace, run_times: list[dt.datetime], state_of, apply, name: str) -> DataFrame:
@@ -177,7 +183,7 @@ def snapshot_runs(parsed: DataFrame, ws: Workspace, run_times: list[dt.datetime]
 
 def customer_tier_snapshot(raw: DataFrame, ws: Workspace, first: dt.datetime) -> DataFrame:
     """Tier and city history by timestamp, from monthly runs over the raw deliveries."""
-    parsed = staging.valid_orders(raw).select("_loaded_at", "data", "payload")
+    parsed = staging.parse_orders(raw).select("_loaded_at", "data", "payload", "_reject_reason")
     runs = month_starts(first, last_loaded(raw))
 
     def apply(history, state, _t):
@@ -189,8 +195,7 @@ def customer_tier_snapshot(raw: DataFrame, ws: Workspace, first: dt.datetime) ->
 
 def product_price_snapshot(raw_products: DataFrame, ws: Workspace, first: dt.datetime) -> DataFrame:
     """List price and availability history, a version opening only when a value changes."""
-    valid, _ = split_rejects(staging.parse_products(raw_products))
-    parsed = valid.select("product_id", "_loaded_at", "data", "payload")
+    parsed = staging.parse_products(raw_products).select("product_id", "_loaded_at", "data", "payload", "_reject_reason")
     runs = month_starts(first, last_loaded(raw_products))
 
     def apply(history, state, t):

@@ -109,16 +109,23 @@ def raw_orders_parsed(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_events(valid: DataFrame, with_payload: bool = True) -> DataFrame:
-    """The latest copy of each event (all NULL ids form one group), with ``copies``."""
+def latest_events(parsed: DataFrame, with_payload: bool = True) -> DataFrame:
+    """The latest valid copy of each event (all NULL ids form one group), with ``copies``.
+
+    ``parsed`` is :func:`parse_orders` output; quarantined rows are skipped
+    inside the aggregate, so each payload is parsed once.
+    """
     cols = ["event_id", "data", "_loaded_at", "_source", "test_flag", "is_test_event", "item_count"]
     if with_payload:
         cols.append("payload")
-    return latest_per_key(valid.select(*cols), ["event_id"], LATEST_ORDER + ["_source"], count_as="copies")
+    valid = F.col("_reject_reason").isNull()
+    return latest_per_key(
+        parsed.select(*cols, "_reject_reason"), ["event_id"], LATEST_ORDER + ["_source"], count_as="copies", only=valid
+    ).drop("_reject_reason")
 
 
 def latest_raw_events(raw: DataFrame) -> DataFrame:
-    return latest_events(valid_orders(raw), with_payload=False)
+    return latest_events(parse_orders(raw), with_payload=False)
 
 
 def is_live(test_flag: Column) -> Column:
@@ -127,7 +134,7 @@ def is_live(test_flag: Column) -> Column:
 
 
 def live_events(raw: DataFrame) -> DataFrame:
-    latest = latest_events(valid_orders(raw))
+    latest = latest_events(parse_orders(raw))
     return latest.where(is_live(F.col("test_flag")))
 
 
@@ -224,7 +231,7 @@ def is_stageable(test_flag: Column, items: Column) -> Column:
 
 def stage_orders(raw: DataFrame, env: str = "dev", with_pos: bool = False) -> DataFrame:
     """The staged order-line table built from raw deliveries (full build)."""
-    return stage_events(latest_events(valid_orders(raw)), env, with_pos)
+    return stage_events(latest_events(parse_orders(raw)), env, with_pos)
 
 
 def order_items_exploded(raw: DataFrame) -> DataFrame:
@@ -296,8 +303,9 @@ def clean_products(latest: DataFrame) -> DataFrame:
 
 
 def latest_products(raw: DataFrame) -> DataFrame:
-    valid, _ = split_rejects(parse_products(raw))
-    return latest_per_key(valid.select("product_id", "_loaded_at", "data", "payload"), ["product_id"], LATEST_ORDER)
+    parsed = parse_products(raw).select("product_id", "_loaded_at", "data", "payload", "_reject_reason")
+    latest = latest_per_key(parsed, ["product_id"], LATEST_ORDER, only=F.col("_reject_reason").isNull())
+    return latest.drop("_reject_reason")
 
 
 def stage_products(raw: DataFrame) -> DataFrame:
