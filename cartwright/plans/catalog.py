@@ -39,6 +39,17 @@ def _wh(spark: SparkSession, source_dir: str) -> RetailWarehouse:
 # ---------------------------------------------------------------- lookups and landing
 
 
+# The lookups in one table, as plain SQL over the two lookup tables.
+SEED_LOOKUPS_SQL = """
+SELECT 'channel' AS lookup, channel_code AS code, channel_label AS label, channel_group AS grp,
+       is_digital, CAST(NULL AS VARCHAR) AS currency_default, CAST(NULL AS INTEGER) AS tax_rate_pct
+FROM channel_mapping
+UNION ALL
+SELECT 'country', country_code, country_name, region, CAST(NULL AS BOOLEAN), currency_default, tax_rate_pct
+FROM country_config
+"""
+
+
 def seed_lookups_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both lookups with declared types, in one table tagged by lookup name."""
     wh = _wh(spark, source_dir)
@@ -102,6 +113,10 @@ def order_line_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.order_line_amounts(_wh(spark, source_dir).raw_orders())
 
 
+# Every raw delivery without its load metadata.
+RAW_PAYLOADS_SQL = "SELECT data FROM raw_orders"
+
+
 def stg_orders_start_demo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw payloads without load metadata, every delivery kept (stored)."""
     wh = _wh(spark, source_dir)
@@ -288,6 +303,19 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Age of the newest order load at 2026-08-31 00:00 against the 12 and 24 hour limits.
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (SELECT max(_loaded_at) AS max_loaded_at FROM raw_orders)
+SELECT max_loaded_at,
+       epoch_us(TIMESTAMP '2026-08-31 00:00:00') / 3600000000.0 - epoch_us(max_loaded_at) / 3600000000.0 AS age_hours,
+       CASE WHEN max_loaded_at IS NULL THEN 'error'
+            WHEN epoch_us(TIMESTAMP '2026-08-31 00:00:00') - epoch_us(max_loaded_at) > 24 * 3600000000 THEN 'error'
+            WHEN epoch_us(TIMESTAMP '2026-08-31 00:00:00') - epoch_us(max_loaded_at) > 12 * 3600000000 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM m
+"""
+
+
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     from cartwright.operators.quality import check_freshness
 
