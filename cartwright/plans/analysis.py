@@ -262,6 +262,11 @@ def low_stock_products(products: DataFrame, fct: DataFrame, as_of: dt.date, days
     )
 
 
+# Price-history versions are broadcast to the order lines below this many rows;
+# beyond it the join shuffles on product id and AQE splits hot products.
+VERSIONS_BROADCAST_MAX_ROWS = 2_000_000
+
+
 def sales_at_snapshot_price(enriched: DataFrame, history: DataFrame) -> DataFrame:
     """Each placed line's unit price against the product's list price valid at its load time.
 
@@ -269,8 +274,11 @@ def sales_at_snapshot_price(enriched: DataFrame, history: DataFrame) -> DataFram
     validity; a product has few versions, so each line meets only those.
     """
     lines = enriched.where(F.col("product_id").isNotNull()).select("event_id", "order_id", "product_id", "_loaded_at", "unit_price")
-    versions = history.where(F.col("product_id").isNotNull()).select(
-        F.col("product_id").alias("_pid"), "list_price", "valid_from", "valid_to"
+    versions = broadcast_if_small(
+        history.where(F.col("product_id").isNotNull()).select(
+            F.col("product_id").alias("_pid"), "list_price", "valid_from", "valid_to"
+        ),
+        VERSIONS_BROADCAST_MAX_ROWS,
     )
     cond = (
         (lines["product_id"] == versions["_pid"])

@@ -80,7 +80,8 @@ class RetailWarehouse:
         return self._stored(
             "fct_orders",
             lambda: marts.fct_orders(self.int_orders_enriched(), self.channels()),
-            cluster_by=["order_date"],
+            # The line key splits a single date (or the NULL date) over several files.
+            cluster_by=["order_date", "order_line_key"],
         )
 
     def int_customer_summary(self) -> DataFrame:
