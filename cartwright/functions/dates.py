@@ -43,3 +43,22 @@ def ntz_literal(value) -> Column:
     """
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(c: Column) -> Column:
+    """A zone-less wall time as the instant with the same wall time in UTC.
+
+    Needed where Spark requires an instant (event-time watermarks); unlike a
+    cast it does not depend on the session time zone, so hourly windows stay
+    aligned to wall-clock hours.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(c: Column) -> Column:
+    """The inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
