@@ -165,3 +165,25 @@ def dim_customers(summary: DataFrame, countries: DataFrame) -> DataFrame:
         "customer_segment",
         "days_since_last_order",
     )
+
+
+# Reference SQL (DuckDB dialect) of the customer summary over order lines in a
+# ``lines`` relation, with the reporting date as ``{as_of}`` (ISO text).
+CUSTOMER_SUMMARY_SQL = """
+WITH s AS (
+  SELECT customer_id, customer_name, email, phone, customer_tier, city, country_code,
+         count(DISTINCT CASE WHEN payment_status = 'success' THEN order_id END) AS total_orders,
+         sum(CASE WHEN payment_status = 'success' THEN gross_amount END) AS g,
+         sum(CASE WHEN payment_status = 'success' THEN CAST(net_amount AS DECIMAL(38,6)) END) AS n,
+         max(order_date) AS last_date, count(DISTINCT order_id) AS all_orders
+  FROM lines
+  GROUP BY customer_id, customer_name, email, phone, customer_tier, city, country_code)
+SELECT customer_id, customer_name, email, phone, customer_tier, city, country_code, total_orders, g, n,
+       CASE WHEN total_orders = 0 OR n IS NULL THEN NULL ELSE CAST(
+         sign(CAST(n * 1000000 AS HUGEINT)) * ((2 * abs(CAST(n * 1000000 AS HUGEINT)) + total_orders * 10000)
+         // (2 * total_orders * 10000)) / 100 AS DECIMAL(38,2)) END,
+       CAST(DATE '{as_of}' - last_date AS INTEGER),
+       CASE WHEN all_orders >= 10 THEN 'Platinum' WHEN all_orders >= 5 THEN 'Gold'
+            WHEN all_orders >= 2 THEN 'Silver' ELSE 'Bronze' END
+FROM s
+"""

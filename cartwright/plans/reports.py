@@ -165,3 +165,77 @@ def category_revenue_pivot(fct: DataFrame, categories: Sequence[str] = PIVOT_CAT
             for c in categories
         ]
     )
+
+
+# Reference SQL (DuckDB dialect) of the reports over a ``fct_orders`` relation.
+# Ratios are rounded half-up with integer arithmetic on micro-units, so the
+# SQL is exact where a floating-point division would not be.
+
+_HALF_UP_CENTS = (
+    "CASE WHEN {den} = 0 THEN NULL ELSE CAST(sign({num}) * ((2 * abs({num}) + {den} * 10000) // (2 * {den} * 10000)) / 100 AS DECIMAL(38,2)) END"
+)
+
+MONTHLY_REVENUE_SUMMARY_SQL = """
+WITH l AS (
+  SELECT *, CAST(year(order_date) AS INTEGER) AS y, CAST(month(order_date) AS INTEGER) AS m,
+         CAST(net_amount AS DECIMAL(38,6)) AS net6,
+         CAST(CAST(gross_amount AS DOUBLE) - net_amount AS DECIMAL(38,6)) AS disc6,
+         payment_status = 'success' AS ok
+  FROM fct_orders),
+s AS (
+  SELECT y, m, count(DISTINCT CASE WHEN ok THEN order_id END) AS total_orders,
+         sum(CASE WHEN ok THEN gross_amount ELSE 0 END) AS g, sum(CASE WHEN ok THEN net6 ELSE 0 END) AS n,
+         sum(CASE WHEN ok THEN disc6 ELSE 0 END) AS d, avg(discount_pct) AS a
+  FROM l GROUP BY y, m),
+c AS (SELECT y, m, category, sum(net6) AS v FROM l WHERE ok AND y IS NOT NULL GROUP BY y, m, category),
+tc AS (SELECT y, m, category FROM (
+  SELECT *, row_number() OVER (PARTITION BY y, m ORDER BY v DESC NULLS LAST, category ASC NULLS LAST) AS rn FROM c) WHERE rn = 1),
+ch AS (SELECT y, m, channel, count(DISTINCT order_id) AS v FROM l WHERE y IS NOT NULL GROUP BY y, m, channel),
+tch AS (SELECT y, m, channel FROM (
+  SELECT *, row_number() OVER (PARTITION BY y, m ORDER BY v DESC NULLS LAST, channel ASC NULLS LAST) AS rn FROM ch) WHERE rn = 1)
+SELECT s.y, s.m, s.total_orders, s.g, s.n, s.d, s.a, tc.category, tch.channel
+FROM s LEFT JOIN tc ON s.y = tc.y AND s.m = tc.m LEFT JOIN tch ON s.y = tch.y AND s.m = tch.m
+"""
+
+CHANNEL_PERFORMANCE_SUMMARY_SQL = """
+WITH l AS (SELECT *, CAST(net_amount AS DECIMAL(38,6)) AS net6 FROM fct_orders),
+s AS (
+  SELECT order_date, channel, count(DISTINCT order_id) AS t,
+         count(DISTINCT CASE WHEN payment_status = 'success' THEN order_id END) AS so,
+         count(DISTINCT CASE WHEN payment_status = 'failed' THEN order_id END) AS co,
+         sum(gross_amount) AS g, sum(net6) AS n
+  FROM l GROUP BY order_date, channel),
+pm AS (
+  SELECT order_date, channel, payment_method FROM (
+    SELECT order_date, channel, payment_method,
+           row_number() OVER (PARTITION BY order_date, channel ORDER BY count(*) DESC, payment_method ASC NULLS LAST) AS rn
+    FROM l WHERE order_date IS NOT NULL AND channel IS NOT NULL GROUP BY order_date, channel, payment_method)
+  WHERE rn = 1)
+SELECT s.order_date, s.channel, t, so, co,
+       {rate}, g, n, {aov}, pm.payment_method
+FROM s LEFT JOIN pm ON s.order_date = pm.order_date AND s.channel = pm.channel
+""".format(
+    rate=_HALF_UP_CENTS.format(num="CAST(so AS HUGEINT) * 100 * 1000000", den="t"),
+    aov=_HALF_UP_CENTS.format(num="CAST(n * 1000000 AS HUGEINT)", den="t"),
+)
+
+PRODUCT_PERFORMANCE_SQL = """
+WITH a AS (
+  SELECT product_id, product_name, category, sub_category, brand, margin_pct, is_low_stock, qty_on_hand,
+         reorder_level, warehouse_code,
+         CAST(sum(CASE WHEN payment_status = 'success' THEN quantity ELSE 0 END) AS BIGINT) AS units,
+         sum(CASE WHEN payment_status = 'success' THEN CAST(net_amount AS DECIMAL(38,6)) ELSE 0 END) AS net,
+         avg(discount_pct) AS disc
+  FROM fct_orders
+  GROUP BY product_id, product_name, category, sub_category, brand, margin_pct, is_low_stock, qty_on_hand,
+           reorder_level, warehouse_code)
+SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY net DESC NULLS LAST) AS INTEGER) FROM a
+"""
+
+CATEGORY_REVENUE_PIVOT_SQL = """
+SELECT customer_id,
+  sum(CASE WHEN category = 'Electronics' THEN CAST(net_amount AS DECIMAL(38,6)) ELSE 0 END),
+  sum(CASE WHEN category = 'Apparel' THEN CAST(net_amount AS DECIMAL(38,6)) ELSE 0 END),
+  sum(CASE WHEN category = 'Home Goods' THEN CAST(net_amount AS DECIMAL(38,6)) ELSE 0 END)
+FROM fct_orders GROUP BY customer_id
+"""
