@@ -420,3 +420,36 @@ def approx_top_products(fct: DataFrame, k: int = 20) -> DataFrame:
     lines = fct.where(is_success() & F.col("product_id").isNotNull() & (F.col("quantity") > 0))
     units = lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("approx_units"))
     return units.orderBy(F.col("approx_units").desc(), F.col("product_id").asc()).limit(k)
+
+
+# Customers per cohort are broadcast to the order lines below this many rows.
+COHORT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def customer_cohort_retention(fct: DataFrame) -> DataFrame:
+    """Monthly cohort retention of customers with successful orders.
+
+    A customer's cohort is the month of their first successful dated order.
+    One row per (cohort month, months since cohort): customers of the cohort
+    with a successful order in that month, the cohort size and the share
+    retained (percent, half-up to 2 places). Lines without a customer id or
+    order date are left out.
+    """
+    lines = fct.where(is_success() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "customer_id", F.trunc("order_date", "month").alias("_month")
+    )
+    per_customer_month = lines.distinct()
+    first = per_customer_month.groupBy("customer_id").agg(F.min("_month").alias("cohort_month"))
+    first = broadcast_if_small(first, COHORT_BROADCAST_MAX_ROWS)
+    active = per_customer_month.join(first, "customer_id").withColumn(
+        "months_since_first", F.months_between("_month", "cohort_month").cast("int")
+    )
+    counts = active.groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = counts.where(F.col("months_since_first") == 0).select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since_first",
+        "active_customers",
+        "cohort_size",
+        cf.rounded_ratio(F.col("active_customers"), F.col("cohort_size"), times=100).alias("retention_pct"),
+    )

@@ -439,3 +439,8 @@ def daily_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
     wh = RetailWarehouse(spark, source_dir)
     return daily.daily_build(wh, AS_OF, FRESHNESS_NOW, FIRST_ORDER_RUN, FIRST_PRODUCT_RUN)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohort retention of customers with successful orders."""
+    return analysis.customer_cohort_retention(_wh(spark, source_dir).fct_orders())

@@ -65,3 +65,25 @@ def test_customer_summary_matches_sql(fct):
     want = Counter(_norm(r) for r in con.execute(marts.CUSTOMER_SUMMARY_SQL.format(as_of=as_of.isoformat())).fetchall())
     missing, extra = want - got, got - want
     assert not missing and not extra, (list(missing)[:3], list(extra)[:3])
+
+
+def test_cohort_retention_brute_force(fct):
+    import datetime as dt
+
+    from cartwright.plans import analysis
+
+    df, _ = fct
+    rows = [r for r in df.select("customer_id", "order_date", "payment_status").collect()
+            if r[2] == "success" and r[0] is not None and r[1] is not None]
+    months = {}
+    for cid, d, _ in rows:
+        months.setdefault(cid, set()).add(dt.date(d.year, d.month, 1))
+    want = Counter()
+    for cid, ms in months.items():
+        first = min(ms)
+        for m in ms:
+            want[(first, (m.year - first.year) * 12 + m.month - first.month)] += 1
+    got = {(r["cohort_month"], r["months_since_first"]): r for r in analysis.customer_cohort_retention(df).collect()}
+    assert {k: r["active_customers"] for k, r in got.items()} == dict(want)
+    for (c, k), r in got.items():
+        assert r["cohort_size"] == want[(c, 0)]
