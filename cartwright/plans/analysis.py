@@ -403,9 +403,9 @@ def approx_monthly_distinct_customers(fct: DataFrame, rsd: float = 0.01) -> Data
 def approx_order_value_quantiles(fct: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 95th percentile of successful order value per channel."""
     orders = fct.where(is_success() & F.col("order_id").isNotNull()).groupBy("channel", "order_id").agg(
-        F.sum(net6()).alias("_value")
+        F.sum("net_amount").alias("_value")
     ).where(F.col("_value").isNotNull())
-    q = F.percentile_approx(F.col("_value").cast("double"), [0.25, 0.5, 0.75, 0.95], accuracy)
+    q = F.percentile_approx(F.col("_value"), [0.25, 0.5, 0.75, 0.95], accuracy)
     agg = orders.groupBy("channel").agg(F.count(F.lit(1)).alias("n_orders"), q.alias("_q"))
     return agg.select("channel", "n_orders", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])])
 

@@ -87,3 +87,33 @@ def test_cohort_retention_brute_force(fct):
     assert {k: r["active_customers"] for k, r in got.items()} == dict(want)
     for (c, k), r in got.items():
         assert r["cohort_size"] == want[(c, 0)]
+
+
+def test_approximate_aggregates_within_bounds(fct):
+    import math as m
+
+    from cartwright.plans import analysis
+
+    df, con = fct
+    exact = {
+        (r[0], r[1]): (r[2], r[3])
+        for r in con.execute(
+            "SELECT year(order_date), month(order_date), count(DISTINCT customer_id), count(DISTINCT order_id) "
+            "FROM fct_orders GROUP BY ALL").fetchall()
+    }
+    for r in analysis.approx_monthly_distinct_customers(df).collect():
+        for got, want in zip((r["approx_customers"], r["approx_orders"]), exact[(r["order_year"], r["order_month"])]):
+            assert abs(got - want) <= (2 if want < 40 else 0.05 * want)
+    values = {}
+    for ch, v in con.execute(
+        "SELECT channel, sum(net_amount) FROM fct_orders WHERE payment_status = 'success' AND order_id IS NOT NULL "
+        "GROUP BY channel, order_id HAVING sum(net_amount) IS NOT NULL").fetchall():
+        values.setdefault(ch, []).append(v)
+    for r in analysis.approx_order_value_quantiles(df).collect():
+        vs = sorted(values[r["channel"]])
+        n = len(vs)
+        assert r["n_orders"] == n
+        for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
+            target = m.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vs) if abs(v - r[col]) <= 1e-6 * max(1.0, abs(v))]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
