@@ -167,7 +167,7 @@ def dim_customers(summary: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of the customer summary over order lines in a
+# The customer summary as SQL (DuckDB dialect) over order lines in a
 # ``lines`` relation, with the reporting date as ``{as_of}`` (ISO text).
 CUSTOMER_SUMMARY_SQL = """
 WITH s AS (

@@ -167,7 +167,7 @@ def category_revenue_pivot(fct: DataFrame, categories: Sequence[str] = PIVOT_CAT
     )
 
 
-# Reference SQL (DuckDB dialect) of the reports over a ``fct_orders`` relation.
+# The reports as SQL (DuckDB dialect) over a ``fct_orders`` relation.
 # Ratios are rounded half-up with integer arithmetic on micro-units, so the
 # SQL is exact where a floating-point division would not be.
 

@@ -1,4 +1,4 @@
-"""Reports over the stored fact table against their reference SQL run by DuckDB."""
+"""Reports over the stored fact table against their SQL statements run by DuckDB."""
 
 from __future__ import annotations
 
