@@ -377,16 +377,20 @@ def fct_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh._stored("fct_orders_incremental", lambda: runs.fact_run(base_fct, stg_now, wh.stg_products(), wh.channels()))
 
 
+def _staging_runs(wh: RetailWarehouse) -> list[DataFrame]:
+    """Stored staging tables of the monthly replay, shared by the staging and fact replays."""
+    return wh.cached("staging_runs", lambda: runs.staging_run_tables(wh.raw_orders(), wh.ws, FIRST_ORDER_RUN))
+
+
 def stg_orders_monthly_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return wh._stored("stg_orders_monthly", lambda: runs.stg_orders_monthly_runs(wh.raw_orders(), wh.ws, FIRST_ORDER_RUN))
+    return _staging_runs(_wh(spark, source_dir))[-1]
 
 
 def fct_orders_monthly_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return wh._stored(
+    return wh.cached(
         "fct_orders_monthly",
-        lambda: runs.fct_orders_monthly_runs(wh.raw_orders(), wh.stg_products(), wh.channels(), wh.ws, FIRST_ORDER_RUN),
+        lambda: runs.fact_runs(_staging_runs(wh), wh.stg_products(), wh.channels(), wh.ws),
     )
 
 

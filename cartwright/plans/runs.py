@@ -108,26 +108,30 @@ def last_loaded(raw: DataFrame):
     return raw.agg(F.max("_loaded_at")).first()[0]
 
 
-def stg_orders_monthly_runs(raw: DataFrame, ws: Workspace, first: dt.datetime, env: str = "dev") -> DataFrame:
+def staging_run_tables(raw: DataFrame, ws: Workspace, first: dt.datetime, env: str = "dev") -> list[DataFrame]:
+    """The stored staging table after each monthly run, oldest first."""
     runs = month_starts(first, last_loaded(raw))
-    final = None
-    for _, final in replay_runs(raw, ws, runs, lambda tgt, vis, t: staging_run(tgt, vis, env), "stg_orders_run"):
-        pass
-    return final
+    return [table for _, table in replay_runs(raw, ws, runs, lambda tgt, vis, t: staging_run(tgt, vis, env), "stg_orders_run")]
 
 
-def fct_orders_monthly_runs(raw: DataFrame, products: DataFrame, channels: DataFrame, ws: Workspace,
-                            first: dt.datetime, env: str = "dev") -> DataFrame:
-    """Staging then fact incremental runs at every month start; returns the final fact table."""
-    runs = month_starts(first, last_loaded(raw))
-    stg = None
+def stg_orders_monthly_runs(raw: DataFrame, ws: Workspace, first: dt.datetime, env: str = "dev") -> DataFrame:
+    return staging_run_tables(raw, ws, first, env)[-1]
+
+
+def fact_runs(staging_tables: list[DataFrame], products: DataFrame, channels: DataFrame, ws: Workspace) -> DataFrame:
+    """One fact run after each staging run, each reading that run's whole staging table."""
     fct = None
-    for t in runs:
-        stg = ws.materialize(staging_run(stg, visible_before(raw, t), env), "stg_orders_run")
+    for stg in staging_tables:
         fct = ws.materialize(fact_run(fct, stg, products, channels), "fct_orders_run")
     return fct
 
 
+def fct_orders_monthly_runs(raw: DataFrame, products: DataFrame, channels: DataFrame, ws: Workspace,
+                            first: dt.datetime, env: str = "dev") -> DataFrame:
+    """Staging then fact incremental runs at every month start; returns the final fact table."""
+    return fact_runs(staging_run_tables(raw, ws, first, env), products, channels, ws)
+
+
 # ---------------------------------------------------------------- history
 
 

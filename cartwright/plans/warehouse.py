@@ -67,6 +67,14 @@ class RetailWarehouse:
                 self._tables[name] = self.ws.materialize(build(), name, cluster_by)
             return self._tables[name]
 
+    def cached(self, name: str, build):
+        """Any value built once per warehouse (for example a list of stored run tables)."""
+        with self._lock:
+            key = f"value:{name}"
+            if key not in self._tables:
+                self._tables[key] = build()
+            return self._tables[key]
+
     def stg_orders(self) -> DataFrame:
         return self._stored("stg_orders", lambda: staging.stage_orders(self.raw_orders(), self.env))
 
