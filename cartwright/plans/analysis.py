@@ -453,3 +453,43 @@ def customer_cohort_retention(fct: DataFrame) -> DataFrame:
         "cohort_size",
         cf.rounded_ratio(F.col("active_customers"), F.col("cohort_size"), times=100).alias("retention_pct"),
     )
+
+
+# Some of the breakdowns as SQL (DuckDB dialect), over ``stg_orders`` and
+# ``fct_orders`` relations.
+
+MONTHLY_REVENUE_BY_CURRENCY_SQL = """
+SELECT CAST(year(order_date) AS INTEGER), CAST(month(order_date) AS INTEGER), currency_code,
+       count(DISTINCT order_id), sum(gross_amount), sum(CAST(net_amount AS DECIMAL(38,6)))
+FROM fct_orders WHERE payment_status = 'success' GROUP BY ALL
+"""
+
+CHANNEL_GROUP_REVENUE_SQL = """
+SELECT CAST(year(order_date) AS INTEGER), CAST(month(order_date) AS INTEGER), channel_group, is_digital,
+       count(DISTINCT order_id), sum(CAST(net_amount AS DECIMAL(38,6)))
+FROM fct_orders WHERE payment_status = 'success' GROUP BY ALL
+"""
+
+CANCELLED_EVENTS_BY_MONTH_SQL = """
+SELECT CAST(year(order_date) AS INTEGER), CAST(month(order_date) AS INTEGER), channel,
+       count(DISTINCT order_id), count(*), sum(CAST(net_amount AS DECIMAL(38,6)))
+FROM stg_orders WHERE event_type = 'order_cancelled' GROUP BY ALL
+"""
+
+EVENT_FUNNEL_DAILY_SQL = """
+SELECT order_date, channel,
+       count(DISTINCT CASE WHEN event_type = 'page_view' THEN order_id END) AS v,
+       count(DISTINCT CASE WHEN event_type = 'add_to_cart' THEN order_id END),
+       count(DISTINCT CASE WHEN event_type = 'checkout' THEN order_id END),
+       count(DISTINCT CASE WHEN event_type = 'order_placed' THEN order_id END) AS p,
+       CASE WHEN v = 0 THEN NULL ELSE CAST((2 * p * 10000 + v) // (2 * v) / 100 AS DECIMAL(38,2)) END
+FROM stg_orders WHERE order_id IS NOT NULL GROUP BY ALL
+"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = """
+WITH e AS (
+  SELECT event_id, max(order_total) AS t, count(*) AS n, count(*) FILTER (WHERE net_amount IS NULL) AS nn,
+         sum(CAST(net_amount AS DECIMAL(38,6))) AS s
+  FROM stg_orders WHERE event_type = 'order_placed' GROUP BY event_id)
+SELECT event_id, t, n, nn, s, CAST(t AS DECIMAL(38,6)) - s, round(CAST(t AS DECIMAL(38,6)) - s, 2) = 0 FROM e
+"""
