@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright import functions as cf
+from cartwright.operators.ranking import rank_desc
 
 
 
@@ -137,16 +138,16 @@ def channel_performance_summary(fct: DataFrame) -> DataFrame:
 def product_performance(fct: DataFrame) -> DataFrame:
     """Per product attribute combination: successful units and revenue, mean discount, rank.
 
-    The rank is computed over the aggregated rows, one window partition per
-    category.
+    The rank within category is exact but split into value ranges
+    (:func:`~cartwright.operators.ranking.rank_desc`), so a category with a
+    very large number of products is not sorted in a single task.
     """
     agg = fct.groupBy(*PRODUCT_KEY).agg(
         F.sum(F.when(is_success(), F.col("quantity")).otherwise(F.lit(0))).cast("long").alias("total_units_sold"),
         F.sum(F.when(is_success(), net6()).otherwise(F.lit(0))).cast("decimal(38,6)").alias("total_net_revenue"),
         F.avg("discount_pct").alias("avg_discount_pct"),
     )
-    w = Window.partitionBy("category").orderBy(F.col("total_net_revenue").desc_nulls_last())
-    return agg.withColumn("revenue_rank", F.rank().over(w))
+    return rank_desc(agg, ["category"], "total_net_revenue", "revenue_rank")
 
 
 def category_column(category: str) -> str:
