@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright import functions as cf
@@ -55,14 +55,6 @@ def visible_before(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return raw.where((c < ntz_literal(run_ts)) | c.isNull())
 
 
-def loaded_between(raw: DataFrame, start: dt.datetime | None, end: dt.datetime) -> DataFrame:
-    """Rows loaded in ``[start, end)``; with no ``start`` also the rows with no load time."""
-    c = F.col("_loaded_at")
-    if start is None:
-        return raw.where((c < ntz_literal(end)) | c.isNull())
-    return raw.where((c >= ntz_literal(start)) & (c < ntz_literal(end)))
-
-
 # ---------------------------------------------------------------- staging
 
 
@@ -135,53 +127,65 @@ def fct_orders_monthly_runs(raw: DataFrame, products: DataFrame, channels: DataF
 # ---------------------------------------------------------------- history
 
 
-def _valid_latest(keyed: DataFrame, key: str) -> DataFrame:
+def _valid_latest(keyed: DataFrame, keys: list[str]) -> DataFrame:
     valid = F.col("_reject_reason").isNull()
-    return latest_per_key(keyed, [key], ["_loaded_at", "data"], only=valid).drop("_reject_reason")
+    return latest_per_key(keyed, keys, ["_loaded_at", "data"], only=valid).drop("_reject_reason")
 
 
-def customer_state(rows: DataFrame) -> DataFrame:
+def customer_state(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Latest valid delivery per trimmed customer id (test events and every type included)."""
     keyed = rows.select(
         cf.trim_spaces(F.col("payload.customer.id")).alias("customer_id"),
+        *by,
         "_loaded_at",
         "data",
         cf.title_case(F.col("payload.customer.tier"), trim=True).alias("customer_tier"),
         cf.title_case(F.col("payload.customer.address.city"), trim=True).alias("city"),
         "_reject_reason",
     )
-    return _valid_latest(keyed, "customer_id")
+    return _valid_latest(keyed, ["customer_id", *by])
 
 
-def product_state(rows: DataFrame) -> DataFrame:
+def product_state(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Latest valid record per trimmed product id, with list price and availability."""
     keyed = rows.select(
         "product_id",
+        *by,
         "_loaded_at",
         "data",
         cf.parse_double(F.col("payload.pricing.list_price")).alias("list_price"),
         cf.flag_from_text(F.col("payload.is_available"), SNAPSHOT_TRUTHY).alias("is_available"),
         "_reject_reason",
     )
-    return _valid_latest(keyed, "product_id")
+    return _valid_latest(keyed, ["product_id", *by])
+
+
+def first_visible_run(run_times: list[dt.datetime]) -> Column:
+    """Index of the first run that sees a row: runs see rows loaded before them, and
+    rows with no load time from the first run on."""
+    loaded = F.col("_loaded_at")
+    later = F.filter(F.array(*[ntz_literal(t) for t in run_times]), lambda t: t <= loaded)
+    return F.when(loaded.isNull(), F.lit(0)).otherwise(F.size(later))
 
 
 def snapshot_runs(parsed: DataFrame, ws: Workspace, run_times: list[dt.datetime], state_of, apply, name: str) -> DataFrame:
     """History after one snapshot run per run time.
 
-    The current state is kept incrementally: each run folds only the rows
-    loaded since the previous run into the stored state (latest per key), so
-    a run costs the new rows plus the state, not the whole landing table.
+    The landing table is read once: each row is tagged with the first run
+    that sees it and reduced to the latest row per (key, run). Each run then
+    folds its own small slice of that table into the stored current state and
+    applies the state to the history, which is written after every run.
     """
+    tagged = parsed.withColumn("_run", first_visible_run(run_times)).where(F.col("_run") < len(run_times))
+    deltas = ws.materialize(state_of(tagged, by=("_run",)), f"{name}-deltas")
     state = None
     history = None
-    prev = None
-    for t in run_times:
-        delta = state_of(loaded_between(parsed, prev, t))
-        merged_state = delta if state is None else latest_per_key(state.unionByName(delta), [state.columns[0]], ["_loaded_at", "data"])
+    for k, t in enumerate(run_times):
+        delta = deltas.where(F.col("_run") == k).drop("_run")
+        key = delta.columns[0]
+        merged_state = delta if state is None else latest_per_key(state.unionByName(delta), [key], ["_loaded_at", "data"])
         state = ws.materialize(merged_state, f"{name}-state")
         history = ws.materialize(apply(history, state, t), name)
-        prev = t
     return history
 
 
