@@ -108,10 +108,23 @@ def parse_payload(df: DataFrame, schema: T.StructType, col: str = "data", out: s
     ).drop("_parsed")
 
 
+def _keep_rows(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, selected through a generator.
+
+    A plain filter would be pushed below the projection that parses the
+    payload and inline the parse into the filter, parsing every payload
+    twice; a generator is not pushed through, so the parse runs once.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))
+
+
 def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a :func:`parse_payload` result into (valid rows, rejected rows with ``reason``)."""
-    valid = parsed.where(F.col("_reject_reason").isNull()).drop("_reject_reason")
-    rejects = parsed.where(F.col("_reject_reason").isNotNull()).withColumnRenamed("_reject_reason", "reason")
+    reason = F.col("_reject_reason")
+    keep = [c for c in parsed.columns if c != "_reject_reason"]
+    valid = _keep_rows(parsed, reason.isNull(), keep)
+    renamed = parsed.withColumnRenamed("_reject_reason", "reason")
+    rejects = _keep_rows(renamed, F.col("reason").isNotNull(), keep + ["reason"])
     return valid, rejects
 
 
