@@ -177,7 +177,8 @@ def snapshot_runs(parsed: DataFrame, ws: Workspace, run_times: list[dt.datetime]
     applies the state to the history, which is written after every run.
     """
     tagged = parsed.withColumn("_run", first_visible_run(run_times)).where(F.col("_run") < len(run_times))
-    deltas = ws.materialize(state_of(tagged, by=("_run",)), f"{name}-deltas")
+    # Clustered by run, so each run's slice skips the other runs' files and row groups.
+    deltas = ws.materialize(state_of(tagged, by=("_run",)), f"{name}-deltas", cluster_by=["_run"])
     state = None
     history = None
     for k, t in enumerate(run_times):

@@ -59,7 +59,8 @@ class Workspace:
             df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by).write.parquet(p)
         else:
             df.write.parquet(p)
-        return self.spark.read.parquet(p)
+        # The schema is known, so reading back needs no pass over the file footers.
+        return self.spark.read.schema(df.schema).parquet(p)
 
     def checkpoint_path(self, name: str) -> str:
         """A new folder for a streaming query's checkpoint."""
