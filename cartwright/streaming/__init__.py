@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed order and product deliveries."""
