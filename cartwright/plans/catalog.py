@@ -170,19 +170,27 @@ def order_row_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_revenue_summary(_wh(spark, source_dir).fct_orders())
+    """Written as a report table (full refresh)."""
+    wh = _wh(spark, source_dir)
+    return wh._stored("monthly_revenue_summary", lambda: reports.monthly_revenue_summary(wh.fct_orders()))
 
 
 def channel_performance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.channel_performance_summary(_wh(spark, source_dir).fct_orders())
+    """Written as a report table (full refresh)."""
+    wh = _wh(spark, source_dir)
+    return wh._stored("channel_performance_summary", lambda: reports.channel_performance_summary(wh.fct_orders()))
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_performance(_wh(spark, source_dir).fct_orders())
+    """Written as a report table (full refresh)."""
+    wh = _wh(spark, source_dir)
+    return wh._stored("product_performance", lambda: reports.product_performance(wh.fct_orders()))
 
 
 def category_revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_revenue_pivot(_wh(spark, source_dir).fct_orders())
+    """Written as a report table (full refresh)."""
+    wh = _wh(spark, source_dir)
+    return wh._stored("category_revenue_pivot", lambda: reports.category_revenue_pivot(wh.fct_orders()))
 
 
 def monthly_revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,12 +303,28 @@ def customer_order_value_mean_check(spark: SparkSession, source_dir: str) -> Dat
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All twenty checks, stored as a report table."""
+    """All twenty checks, stored as a report table.
+
+    The violation rows of every failing check are stored too, one table per
+    check (see :func:`quality_violations`), for inspection.
+    """
     wh = _wh(spark, source_dir)
-    return wh._stored(
-        "quality_report",
-        lambda: checks.quality_report(wh.stg_orders(), wh.stg_products(), wh.fct_orders(), wh.dim_customers(), AS_OF),
-    )
+    args = (wh.stg_orders(), wh.stg_products(), wh.fct_orders(), wh.dim_customers(), AS_OF)
+    report = wh._stored("quality_report", lambda: checks.quality_report(*args))
+
+    def keep_failures():
+        rows = checks.violations(*args)
+        failing = [(r["table_name"], r["check_name"]) for r in report.where("status = 'fail'").collect()]
+        return {k: wh.ws.materialize(rows[k], f"violations-{k[0]}-{k[1]}") for k in failing}
+
+    wh.cached("quality_violations", keep_failures)
+    return report
+
+
+def quality_violations(spark: SparkSession, source_dir: str) -> dict:
+    """Stored violation rows of the failing checks, keyed by (table name, check name)."""
+    quality_report(spark, source_dir)
+    return _wh(spark, source_dir).cached("quality_violations", dict)
 
 
 # Age of the newest order load at 2026-08-31 00:00 against the 12 and 24 hour limits.

@@ -194,3 +194,23 @@ def quality_report(stg: DataFrame, products: DataFrame, fct: DataFrame, dim: Dat
         .unionByName(fact_checks(fct))
         .unionByName(dimension_checks(dim))
     )
+
+
+def violations(stg: DataFrame, products: DataFrame, fct: DataFrame, dim: DataFrame, as_of: dt.date) -> dict:
+    """The violation rows of every check, keyed by (table name, check name)."""
+    c = F.col
+    by_line = dict(staged_line_failures(stg, as_of))
+    lo, hi = MARGIN_RANGE
+    out = {("stg_orders", "unique_event_id"): duplicate_event_ids(stg),
+           ("stg_orders", "relationship_product_id"): orphan_order_products(stg, products)}
+    for name, pred in by_line.items():
+        out[("stg_orders", name)] = stg.where(F.coalesce(pred, F.lit(False)))
+    out[("stg_products", "unique_product_id")] = q.check_unique(products, "product_id")
+    out[("stg_products", "not_null_product_id")] = q.check_not_null(products, "product_id")
+    out[("stg_products", "expression_list_ge_cost")] = products_below_cost(products)
+    out[("stg_products", "between_margin_pct")] = products.where(
+        c("margin_pct").isNotNull() & ((c("margin_pct") < lo) | (c("margin_pct") > hi))
+    )
+    out[("fct_orders", "min_rows")] = fact_min_rows_check(fct)
+    out[("dim_customers", "mean_avg_order_value")] = customer_order_value_mean_check(dim)
+    return out
