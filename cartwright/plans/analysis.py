@@ -98,7 +98,10 @@ def ingest_volume_by_source(raw: DataFrame, rejects: DataFrame, valid: DataFrame
     """Per load day and source: deliveries, rejects, exact repeats and redeliveries."""
     day = F.to_date("_loaded_at").alias("load_date")
     keys = ["load_date", "_source"]
-    distinct_rows = raw.groupBy("data", "_loaded_at", "_source").agg(F.count(F.lit(1)).alias("_n"))
+    # Repeats are found on a digest of the payload (SHA-256 and length) rather
+    # than the text itself, so the shuffle moves a fixed few bytes per row.
+    digest = F.struct(F.sha2(F.col("data"), 256), F.length("data")).alias("_digest")
+    distinct_rows = raw.groupBy(digest, "_loaded_at", "_source").agg(F.count(F.lit(1)).alias("_n"))
     volume = distinct_rows.groupBy(day, "_source").agg(
         F.sum("_n").alias("deliveries"), (F.sum("_n") - F.count(F.lit(1))).alias("exact_repeats")
     )
