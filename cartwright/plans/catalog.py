@@ -465,8 +465,7 @@ def daily_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole daily build; one row per step with its status."""
     from cartwright.plans import daily
 
-    wh = RetailWarehouse(spark, source_dir)
-    return daily.daily_build(wh, AS_OF, FRESHNESS_NOW, FIRST_ORDER_RUN, FIRST_PRODUCT_RUN)
+    return daily.daily_build(_wh(spark, source_dir), AS_OF, FRESHNESS_NOW, FIRST_ORDER_RUN, FIRST_PRODUCT_RUN)
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
