@@ -240,16 +240,17 @@ def customer_revenue_profile(dim: DataFrame, pivot: DataFrame) -> DataFrame:
         best.alias("_best"),
     )
     zero = F.lit(0).cast("decimal(38,6)")
-    return per_customer.join(pivot, "customer_id", "left").select(
+    # Pivot values are copied as they are (NULL included); 0 only for customers absent from the pivot.
+    found = pivot.withColumn("_in_pivot", F.lit(True))
+    categories = ["electronics_revenue", "apparel_revenue", "home_goods_revenue"]
+    return per_customer.join(found, "customer_id", "left").select(
         "customer_id",
         "attribute_versions",
         "total_orders",
         "total_net_revenue",
         F.col("_best.s").alias("customer_segment"),
         F.col("_best.r").alias("region"),
-        F.coalesce("electronics_revenue", zero).alias("electronics_revenue"),
-        F.coalesce("apparel_revenue", zero).alias("apparel_revenue"),
-        F.coalesce("home_goods_revenue", zero).alias("home_goods_revenue"),
+        *[F.when(F.col("_in_pivot"), F.col(c)).otherwise(zero).alias(c) for c in categories],
     )
 
 
