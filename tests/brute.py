@@ -289,3 +289,48 @@ def product_history(rows, run_times):
                 opened[0][4] = t
                 hist.append([k, price, avail, t, None])
     return [tuple(h) for h in hist]
+
+
+def stage_products(rows):
+    """Latest cleaned record per trimmed payload product id, as 16-column tuples."""
+    best = {}
+    for data, loaded, _outer in rows:
+        if reason(data) is not None:
+            continue
+        p, _ = loads(data)
+        pid = trim(text(p, "product_id"))
+        k = (loaded is not None, loaded or dt.datetime.min, data.encode("utf-8"))
+        if pid not in best or k > best[pid][0]:
+            best[pid] = (k, p)
+    out = []
+    for pid, (_, p) in best.items():
+        avail = text(p, "is_available")
+        tags = get(p, "tags")
+        cost = double(text(p, "pricing", "cost_price"))
+        lst = double(text(p, "pricing", "list_price"))
+        qty = whole(text(p, "stock", "qty_on_hand"))
+        reorder = whole(text(p, "stock", "reorder_lvl"))
+        margin = None
+        if lst is not None and cost is not None and lst != 0:
+            margin = float(Decimal(repr((lst - cost) / lst * 100)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        sub = text(p, "sub_category")
+        wh = text(p, "stock", "warehouse")
+        out.append((
+            pid,
+            trim(text(p, "name")),
+            title(trim(text(p, "category"))),
+            None if sub is None else trim(sub).lower(),
+            title(trim(text(p, "brand"))),
+            avail is not None and trim(avail).lower() in ("1", "yes", "true", "y"),
+            ", ".join("" if t is None else leaf(t) for t in tags) if isinstance(tags, list) else None,
+            double(text(p, "specs", "weight_kg")),
+            whole(text(p, "specs", "warranty_yr")),
+            cost,
+            lst,
+            qty,
+            reorder,
+            None if wh is None else trim(wh).upper(),
+            margin,
+            qty is not None and reorder is not None and qty <= reorder,
+        ))
+    return out

@@ -44,3 +44,32 @@ def test_reject_reasons_match_brute_force(spark, data_dir, folder):
     got = Counter((r["data"], r["reason"]) for r in staging.order_rejects(raw).collect())
     want = Counter((r["data"], brute.reason(r["data"])) for r in raw.collect() if brute.reason(r["data"]) is not None)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_stage_products_matches_brute_force(spark, data_dir, folder):
+    from cartwright.sources.io import RAW_PRODUCTS_SCHEMA
+
+    raw = read_raw(spark, f"{data_dir}/{folder}/raw_products.parquet", RAW_PRODUCTS_SCHEMA)
+    got = Counter(_norm(r) for r in staging.stage_products(raw).collect())
+    want = Counter(_norm(r) for r in brute.stage_products([(r[0], r[1], r[2]) for r in raw.collect()]))
+    assert got == want, (list((want - got).items())[:2], list((got - want).items())[:2])
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_latest_raw_events_matches_brute_force(spark, data_dir, folder):
+    raw = read_raw(spark, f"{data_dir}/{folder}/raw_orders.parquet", RAW_ORDERS_SCHEMA)
+    rows = [(r["data"], r["_loaded_at"], r["_source"]) for r in raw.collect()]
+    copies = Counter()
+    for data, _, _ in rows:
+        if brute.reason(data) is None:
+            p, _ = brute.loads(data)
+            copies[brute.trim(brute.text(p, "event_id"))] += 1
+    want = Counter()
+    for eid, (data, loaded, source, p) in brute.latest_copies(rows).items():
+        flag = brute.text(p, "metadata", "is_test_event")
+        flag = None if flag is None else brute.trim(flag).lower()
+        items = brute.get(p, "order", "items")
+        want[(eid, data, loaded, source, flag, flag == "true", len(items) if isinstance(items, list) else None, copies[eid])] += 1
+    got = Counter(tuple(r) for r in staging.latest_raw_events(raw).collect())
+    assert got == want
