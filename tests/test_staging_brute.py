@@ -73,3 +73,30 @@ def test_latest_raw_events_matches_brute_force(spark, data_dir, folder):
         want[(eid, data, loaded, source, flag, flag == "true", len(items) if isinstance(items, list) else None, copies[eid])] += 1
     got = Counter(tuple(r) for r in staging.latest_raw_events(raw).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_field_jobs_cover_live_events(spark, data_dir, folder):
+    raw = read_raw(spark, f"{data_dir}/{folder}/raw_orders.parquet", RAW_ORDERS_SCHEMA)
+    rows = [(r["data"], r["_loaded_at"], r["_source"]) for r in raw.collect()]
+    live, items = set(), Counter()
+    for eid, (data, loaded, source, p) in brute.latest_copies(rows).items():
+        flag = brute.text(p, "metadata", "is_test_event")
+        flag = None if flag is None else brute.trim(flag).lower()
+        if flag is None or flag == "true":
+            continue
+        live.add(eid)
+        its = brute.get(p, "order", "items")
+        for pos, it in enumerate(its if isinstance(its, list) else []):
+            it = it if isinstance(it, dict) else {}
+            items[(eid, loaded, pos, *(brute.leaf(it.get(k)) for k in ("product_id", "qty", "unit_price", "discount_pct")))] += 1
+    customers = staging.order_customer_fields(raw).collect()
+    headers = staging.order_header_fields(raw).collect()
+    assert sorted(map(repr, (r["event_id"] for r in customers))) == sorted(map(repr, live))
+    assert len(headers) == len(live)
+    assert Counter(tuple(r) for r in staging.order_items_exploded(raw).collect()) == items
+    staged = Counter(_norm((r["event_id"], r["product_id"], r["quantity"], r["unit_price"], r["discount_pct"],
+                            r["gross_amount"], r["net_amount"])) for r in staging.stage_orders(raw).collect())
+    amounts = Counter(_norm((r["event_id"], r["product_id"], r["quantity"], r["unit_price"], r["discount_pct"],
+                             r["gross_amount"], r["net_amount"])) for r in staging.order_line_amounts(raw).collect())
+    assert staged == amounts
