@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwright.llm.stored import documents
-from cartwright.llm.words import blocks
+from cartwright.llm.words import blocks, gather
 
 #: Pieces of a byte-level tokenizer: contractions, words, numbers, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -169,13 +169,6 @@ class Encoder:
         return ids, ends[np.array(offsets)]
 
 
-def gather(values: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slices ``values[starts[i]:starts[i + 1]]`` for each i in ``which``, joined, and their offsets."""
-    first = starts[which]
-    offsets = np.concatenate(([0], np.cumsum(starts[which + 1] - first)))
-    return values[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], np.diff(offsets))], offsets
-
-
 class Decoder:
     """Joins the bytes of tokens; bytes that aren't valid UTF-8 become U+FFFD."""
 

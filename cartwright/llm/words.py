@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b" \t\n\v\f\r"
 #: Bytes whose running hash is held at a time.
@@ -59,7 +60,7 @@ class Words(NamedTuple):
 
 def words(texts: pa.Array) -> Words:
     """Words of each text; NULL has none."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     base = int(offsets[0]) if len(offsets) else 0
     size = int(offsets[-1]) - base if len(offsets) else 0
@@ -116,10 +117,17 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def gather(values: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slices ``values[starts[i]:starts[i + 1]]`` for each i in ``which``, joined, and their offsets."""
+    first = starts[which]
+    offsets = np.concatenate(([0], np.cumsum(starts[which + 1] - first)))
+    return values[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], np.diff(offsets))], offsets
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, so that memory stays bounded."""
     for batch in batches:
-        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         group = np.cumsum(lengths, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:], strict=False):
