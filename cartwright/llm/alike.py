@@ -70,7 +70,7 @@ def _slices(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def read_sets(docs: DataFrame, text: str, length: int) -> tuple[DataFrame, DataFrame]:
-    """Sizes and hashes of the texts' sets (id, n, node), and how many sets share a shingle (shingle, n).
+    """Sizes and hashes of the texts' sets (id, tie, n, node), and how many sets share a shingle (shingle, n).
 
     Shingles are counted where they recur within a block of texts; those that never do are rare.
     """
@@ -81,14 +81,15 @@ def read_sets(docs: DataFrame, text: str, length: int) -> tuple[DataFrame, DataF
             _, once = np.unique(nodes, return_index=True)
             value, n = np.unique(shingles[_slices(offsets, once)[0]], return_counts=True)
             value, n = value[n > 1].view(np.int64), n[n > 1]
-            ids = pa.concat_arrays([batch.column("id"), pa.nulls(len(value), pa.int64())])
+            none = pa.nulls(len(value), pa.int64())
+            ids, ties = (pa.concat_arrays([batch.column(c), none]) for c in ("id", "tie"))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(np.r_[nodes, value]), pa.array(np.r_[np.diff(offsets), n]), pa.array(np.arange(len(ids)) >= len(nodes))],
-                ["id", "value", "n", "shared"],
+                [ids, ties, pa.array(np.r_[nodes, value]), pa.array(np.r_[np.diff(offsets), n]), pa.array(np.arange(len(ids)) >= len(nodes))],
+                ["id", "tie", "value", "n", "shared"],
             )
 
-    read_once = checkpointed(docs.select("id", text).mapInArrow(read, "id long, value long, n long, shared boolean"))
-    sizes = read_once.where("NOT shared").select("id", "n", F.col("value").alias("node"))
+    read_once = checkpointed(docs.select("id", "tie", text).mapInArrow(read, "id long, tie long, value long, n long, shared boolean"))
+    sizes = read_once.where("NOT shared").select("id", "tie", "n", F.col("value").alias("node"))
     shared = read_once.where("shared").groupBy(F.col("value").alias("shingle")).agg(F.sum("n").alias("n"))
     return sizes, shared.where(F.col("n") >= SHARED)
 
@@ -246,18 +247,26 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     The component is the smallest id (a long) that can be reached over links between texts whose sets
     of shingles have a similarity of 0.75 or more. NULL texts and texts without words have no shingles and stay
-    alone. A repeated id gives a row each time; NULL ids count only where a group has no other.
+    alone. A repeated id gives a row each time; NULL counts as the greatest id. ``text_hash`` tells the texts of
+    one id apart, and ``first`` marks the document that stands for its group: the one with that id, and of
+    its texts the one with the smallest hash.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    last = F.lit((1 << 63) - 1)
+    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), last).alias("id"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
     sizes, shared = read_sets(docs, "text", length)
     joined = components(links(docs, sizes, shared, "text", length))
-    placed = sizes.join(joined, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component"))
+    own = F.struct("id", "tie")
+    placed = sizes.join(joined, "node", "left").select("id", "tie", "n", F.coalesce("component", "node").alias("component"))
     # Texts without shingles all have the same node, but aren't linked.
-    least = placed.where("n > 0").groupBy(F.col("component").alias("_component")).agg(F.min("id").alias("least"))
+    least = placed.where("n > 0").groupBy(F.col("component").alias("_component")).agg(F.min(own).alias("least"))
     placed = placed.join(least, (F.col("component") == F.col("_component")) & (F.col("n") > 0), "left")
-    return placed.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
+    head = F.coalesce("least", own)
+    return placed.select(
+        F.nullif("id", last).alias("doc_id"), F.col("n").alias("n_shingles"), F.nullif(head["id"], last).alias("component_id"),
+        F.col("tie").alias("text_hash"), (head == own).alias("first"),
+    )
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return near_duplicates(documents(spark, folder))
+    return near_duplicates(documents(spark, folder)).select("doc_id", "n_shingles", "component_id")

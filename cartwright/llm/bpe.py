@@ -193,7 +193,9 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(Vocabulary(path))
-    added = [T.StructField(ids, T.ArrayType(T.IntegerType()))] + [T.StructField(decoded, T.StringType())] * bool(decoded)
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        added.append(T.StructField(decoded, T.StringType()))
     kept = [f for f in docs.schema if f.name not in (ids, decoded)]
     # The text travels under a name of its own, so that it may also be replaced.
     docs = docs.withColumn("_text", F.col(text)).select("_text", *[f"`{f.name}`" for f in kept])

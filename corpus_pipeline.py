@@ -25,10 +25,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    groups = alike.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    # Rows that share an id and a text are one document.
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    last = F.lit((1 << 63) - 1)
+    kept = alike.near_duplicates(docs).where("first").select(F.coalesce("doc_id", last).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    keyed = docs.withColumns({"_id": F.coalesce("doc_id", last), "_hash": F.xxhash64("text")})
+    # A row that is there twice is one document.
+    return keyed.join(kept, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -57,12 +57,14 @@ def test_equals_all_pairs(spark, monkeypatch, seed, shared):
     monkeypatch.setattr(alike, "SHARED", shared)
     rows = corpus(seed)
     got = alike.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
-    assert sorted(map(tuple, got)) == brute(rows)
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute(rows)
+    assert all(r.first == (r.doc_id == r.component_id) for r in got)
 
 
 def test_odd_rows(spark):
     rows = [(None, "a b", 1), (5, "A  b", 1), (5, "A  b", 1), (7, None, 1), (6, "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, node int")
-    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in alike.near_duplicates(docs).collect())
-    assert got == [(0, 1, 5), (5, 1, 5), (5, 1, 5), (6, 0, 6), (7, 0, 7)]
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.first) for r in alike.near_duplicates(docs).collect())
+    assert [g[:3] for g in got] == [(0, 1, 5), (5, 1, 5), (5, 1, 5), (6, 0, 6), (7, 0, 7)]
+    assert [g[3] for g in got] == [False, True, True, True, True]
     assert alike.near_duplicates(docs.limit(0)).count() == 0
