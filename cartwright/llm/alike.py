@@ -8,9 +8,10 @@ shingle share at least g + 1 frequent ones, two of which fall in the same of g c
 frequent shingles of one class are indexed, which far fewer texts share. g grows with the size of the sets, which keeps the
 pairs few. Which shingles count as frequent changes the work, never the result.
 
-Texts under one index entry are candidates. They are not paired with each other: first
-each is compared with a centre of its entries, which joins most groups of copies, and then
-only texts that are still in different components are paired, if the prefixes leave it possible.
+Texts under one index entry are candidates. They are not all paired with each other. First each meets a
+centre of its entries, which joins most groups of copies; only texts that are still apart are paired. This is done
+twice: with what the index tells, which leaves few texts that can have a partner at all, and
+then with the sets of these.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ PERCENT = 75
 FREQUENT = 1 << 19
 #: Texts that must share a shingle before it counts as frequent.
 SHARED = 4
-CENTRE_ROUNDS = 2
+#: Rounds in which texts meet a centre before all that are still apart are paired.
+CENTRE_ROUNDS = 1
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,7 +140,7 @@ def combinations(frequent: np.ndarray, kinds: int) -> np.ndarray:
 
 
 def entries(shingles: np.ndarray, offsets: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index entries of sets: key, number of the set, and whether the key is a single shingle."""
+    """Index entries of sets: key, number of the set, and kind: 1 for a single shingle, plus 2 if the prefix has frequent ones."""
     size = np.diff(offsets)
     owner = np.repeat(np.arange(len(size)), size)
     place = order(shingles)
@@ -161,7 +163,8 @@ def entries(shingles: np.ndarray, offsets: np.ndarray, order: Order) -> tuple[np
             keys.append(new)
             owners.append(np.full(len(new), i))
             single.append(np.full(len(new), not kinds))
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(single)
+    owner = np.concatenate(owners)
+    return np.concatenate(keys), owner, (np.concatenate(single) + 2 * mixed[owner]).astype(np.int8)
 
 
 def similar(common: Column, a: Column, b: Column) -> Column:
@@ -169,77 +172,117 @@ def similar(common: Column, a: Column, b: Column) -> Column:
     return (100 + PERCENT) * common >= PERCENT * (a + b)
 
 
-def links(docs: DataFrame, sizes: DataFrame, shared: DataFrame, text: str, length: int) -> DataFrame:
-    """Links between nodes that connect all similar ones: a, b."""
-    context = docs.sparkSession.sparkContext
+def index_texts(docs: DataFrame, shared: DataFrame, text: str, length: int) -> DataFrame:
+    """Index entries that several sets have: key, node, kind."""
     listed = shared.orderBy(F.col("n").desc(), "shingle").limit(FREQUENT).toArrow()["shingle"].to_numpy()
-    order = context.broadcast(Order(listed.view(np.uint64)))
+    order = docs.sparkSession.sparkContext.broadcast(Order(listed.view(np.uint64)))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
             shingles, offsets, nodes = shingle_sets(batch.column(text), length)
             _, once = np.unique(nodes, return_index=True)
             at, owner = _slices(offsets, once)
-            key, owner, single = entries(shingles[at], np.searchsorted(owner, np.arange(len(once) + 1)), order.value)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(nodes[once][owner]), pa.array(single)], ["key", "node", "single"])
+            key, owner, kind = entries(shingles[at], np.searchsorted(owner, np.arange(len(once) + 1)), order.value)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(nodes[once][owner]), pa.array(kind)], ["key", "node", "kind"])
 
-    by_key = Window.partitionBy("key")
-    indexed = docs.select(text).mapInArrow(index, "key long, node long, single boolean")
-    indexed = indexed.withColumns({"_min": F.min("node").over(by_key), "_max": F.max("node").over(by_key)})
-    indexed = checkpointed(indexed.where("_min < _max").select("key", "node", "single").distinct())
+    entry = Window.partitionBy("key")
+    indexed = docs.select(text).mapInArrow(index, "key long, node long, kind byte")
+    indexed = indexed.withColumns({"_min": F.min("node").over(entry), "_max": F.max("node").over(entry)})
+    return checkpointed(indexed.where("_min < _max").select("key", "node", "kind").distinct())
 
-    wanted = indexed.select("node").distinct()
+
+def read_members(docs: DataFrame, nodes: DataFrame, text: str, length: int) -> DataFrame:
+    """Shingles of the given nodes: node, members.
+
+    Texts are read again, and a bit map of fixed size tells which to send; a few more may come along.
+    """
     bits = np.zeros(1 << 24, bool)
-    bit = F.shiftrightunsigned("node", 40)
-    bits[wanted.select(bit.alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True  # at most 2**24
-    candidates = context.broadcast(np.packbits(bits))
+    bits[nodes.select(F.shiftrightunsigned("node", 40).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
             shingles, offsets, nodes = shingle_sets(batch.column(text), length)
             _, once = np.unique(nodes, return_index=True)
-            at = (nodes[once].view(np.uint64) >> np.uint64(40)).astype(np.int64)
-            once = once[(candidates.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)]
-            members, owner = _slices(offsets, once)
+            bit = (nodes[once].view(np.uint64) >> np.uint64(40)).astype(np.int64)
+            once = once[(wanted.value[bit >> 3] >> (7 - (bit & 7)) & 1).astype(bool)]
+            at, owner = _slices(offsets, once)
             ends = np.searchsorted(owner, np.arange(len(once) + 1)).astype(np.int32)
-            frequent = order.value(shingles[members]) > 0
-            rare = len(frequent) and np.bincount(owner[~frequent], minlength=len(once))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[once]), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles[members].view(np.int64))), pa.array(np.zeros(len(once), np.int64) + rare)],
-                ["node", "members", "rare"],
-            )
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles[at].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[once]), lists], ["node", "members"])
+
+    return checkpointed(docs.select(text).mapInArrow(read, "node long, members array<long>").dropDuplicates(["node"]))
+
+
+def still_open(indexed: DataFrame, joined: DataFrame) -> DataFrame:
+    """Entries whose texts are in different components, with these."""
+    entry = Window.partitionBy("key")
+    placed = indexed.drop("component").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = placed.withColumns({"_min": F.min("component").over(entry), "_max": F.max("component").over(entry)})
+    return checkpointed(placed.where("_min < _max").drop("_min", "_max"))
+
+
+def with_centres(indexed: DataFrame, turn: int) -> DataFrame:
+    """Each node with the centre of another component that it meets in most entries: a, b, common, mixed."""
+    centre = F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("h"), "node", "component", "kind")).over(Window.partitionBy("key"))
+    met = indexed.withColumn("c", centre).where("component != c.component")
+    met = met.groupBy(F.col("node").alias("a"), F.col("c.node").alias("b")).agg(*_common("kind", F.col("c.kind")))
+    return met.groupBy("a").agg(F.max(F.struct("common", "mixed", "b")).alias("best")).select("a", "best.b", "best.common", "best.mixed")
+
 
-    members = docs.select(text).mapInArrow(sets, "node long, members array<long>, rare long")
-    members = checkpointed(members.dropDuplicates(["node"]))
+def apart(indexed: DataFrame) -> DataFrame:
+    """All pairs of nodes of different components under one entry: a, b, common, mixed."""
+    left, right = (indexed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "kind")]) for x in "ab")
+    pairs = left.join(right, "key").where("node_a < node_b AND component_a != component_b")
+    return pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(*_common("kind_a", F.col("kind_b")))
+
+
+def _common(kind: str, other: Column) -> list[Column]:
+    """Number of common single shingles, and whether both prefixes have frequent ones."""
+    return [F.count_if(F.col(kind) % 2 == 1).alias("common"), F.max((F.col(kind) > 1) & (other > 1)).alias("mixed")]
+
+
+def possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs (a, b, common, mixed) that can be similar, as far as the index tells.
+
+    A common shingle lies in both prefixes or behind the one that ends first. In the prefixes it was
+    counted, unless it is frequent and so was indexed in combinations only.
+    """
+    prefix = F.col("n") - F.floor((PERCENT * F.col("n") + 99) / 100) + 1
+    for x in "ab":
+        pairs = pairs.join(sizes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), prefix.alias(f"prefix_{x}")), x)
+    hidden = F.when(F.col("mixed"), F.least("prefix_a", "prefix_b")).otherwise(0)
+    behind = F.greatest(F.col("n_a") - F.col("prefix_a"), F.col("n_b") - F.col("prefix_b"))
+    return pairs.where(similar(F.least(F.col("common") + hidden + behind, "n_a", "n_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
+
+
+def similar_groups(docs: DataFrame, sizes: DataFrame, shared: DataFrame, text: str, length: int) -> DataFrame:
+    """Component of each node that has a similar one: node, component."""
+    indexed = index_texts(docs, shared, text, length)
+    sizes = checkpointed(sizes.select("node", "n").join(indexed.select("node").distinct(), "node", "left_semi").distinct())
+
+    # With what the index tells. A centre may have been met in fewer entries than it shares; then the pair comes again below.
+    near = checkpointed(possible(with_centres(indexed.withColumn("component", F.col("node")), 0), sizes))
+    groups = components(near)
+    near = checkpointed(near.unionAll(possible(apart(still_open(indexed, groups)), sizes)))
+
+    nodes = checkpointed(near.select(F.col("a").alias("node")).unionAll(near.select(F.col("b").alias("node"))).distinct())
+    members = read_members(docs, nodes, text, length)
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = (members.select(F.col("node").alias(x), F.col("members").alias(f"_{x}")) for x in "ab")
         common = F.size(F.array_intersect("_a", "_b"))
         return checkpointed(pairs.join(a, "a").join(b, "b").where(similar(common, F.size("_a"), F.size("_b"))).select("a", "b"))
 
-    found, placed = None, indexed.withColumn("component", F.col("node"))
-    for turn in range(CENTRE_ROUNDS):
-        centre = F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("h"), "node", "component")).over(by_key)
-        pairs = placed.withColumn("c", centre).where("component != c.component").groupBy("node", F.col("c.node").alias("b")).agg(F.count("*").alias("n"))
-        pairs = pairs.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
-        new = verified(pairs)
-        found = new if found is None else found.unionAll(new)
-        joined = components(found)
-        placed = indexed.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Entries whose texts are all joined have nothing more to tell.
-        open_entries = placed.withColumns({"_min": F.min("component").over(by_key), "_max": F.max("component").over(by_key)})
-        placed = checkpointed(open_entries.where("_min < _max").drop("_min", "_max"))
-    n = members.select("node", F.size("members").alias("n"), "rare")
-    n = n.withColumn("prefix", F.col("n") - F.floor((PERCENT * F.col("n") + 99) / 100) + 1)
-    left, right = (placed.select("key", F.col("node").alias(x), F.col("component").alias(f"_{x}"), *["single"] * (x == "a")) for x in "ab")
-    pairs = left.join(right, "key").where("a < b AND _a != _b").groupBy("a", "b").agg(F.count_if("single").alias("common"))
-    for x in "ab":
-        pairs = pairs.join(n.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "rare", "prefix")]), x)
-    # Common shingles lie in both prefixes, where frequent ones may not have been counted, or behind one of them.
-    hidden = F.least(*[F.greatest(F.lit(0), F.col(f"prefix_{x}") - F.col(f"rare_{x}")) for x in "ab"])
-    behind = F.greatest(*[F.col(f"n_{x}") - F.col(f"prefix_{x}") for x in "ab"])
-    possible = F.least(F.col("common") + hidden + behind, "n_a", "n_b")
-    return found.unionAll(verified(pairs.where(similar(possible, F.col("n_a"), F.col("n_b"))).select("a", "b")))
+    # With the sets. Pairs from different groups are all among those compared first.
+    found = verified(near)
+    indexed = indexed.join(groups.withColumnRenamed("component", "_group"), "node")
+    indexed = indexed.withColumn("key", F.xxhash64("key", "_group")).drop("_group")
+    for turn in range(1, 1 + CENTRE_ROUNDS):
+        indexed = still_open(indexed, components(found))
+        found = found.unionAll(verified(possible(with_centres(indexed, turn), sizes)))
+    rest = apart(still_open(indexed, components(found)))
+    return components(found.unionAll(verified(possible(rest, sizes))))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = SHINGLE) -> DataFrame:
@@ -254,7 +297,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     last = F.lit((1 << 63) - 1)
     docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), last).alias("id"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
     sizes, shared = read_sets(docs, "text", length)
-    joined = components(links(docs, sizes, shared, "text", length))
+    joined = similar_groups(docs, sizes, shared, "text", length)
     own = F.struct("id", "tie")
     placed = sizes.join(joined, "node", "left").select("id", "tie", "n", F.coalesce("component", "node").alias("component"))
     # Texts without shingles all have the same node, but aren't linked.

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import uuid
 from array import array
 from collections.abc import Iterator
 
@@ -35,6 +36,7 @@ class Vocabulary:
     """Merges and token bytes of a byte-level BPE file (JSON), small enough to send to every task."""
 
     def __init__(self, path: str):
+        self.key = uuid.uuid4().hex
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -182,7 +184,8 @@ class Decoder:
         return [data[a:b].decode(errors="replace") for a, b in zip(ends, ends[1:], strict=False)]
 
 
-_ENCODERS: dict[int, tuple[Encoder, Decoder]] = {}
+#: The encoder of the vocabulary in use; Python workers keep it from task to task.
+_ENCODERS: dict[str, tuple[Encoder, Decoder]] = {}
 
 
 def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
@@ -201,10 +204,11 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids
     docs = docs.withColumn("_text", F.col(text)).select("_text", *[f"`{f.name}`" for f in kept])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if vocabulary.id not in _ENCODERS:
+        key = vocabulary.value.key
+        if key not in _ENCODERS:
             _ENCODERS.clear()
-            _ENCODERS[vocabulary.id] = Encoder(vocabulary.value), Decoder(vocabulary.value)
-        encoder, decoder = _ENCODERS[vocabulary.id]
+            _ENCODERS[key] = Encoder(vocabulary.value), Decoder(vocabulary.value)
+        encoder, decoder = _ENCODERS[key]
         for batch in blocks(batches, "_text", BLOCK_BYTES):
             tokens, offsets = encoder.encode(batch.column("_text").to_pylist())
             columns = batch.columns[1:] + [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens))]

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.sources.workspace import workspace_root
+from cartwright.sources.workspace import Workspace
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(workspace_root(df.sparkSession))
-    return df.checkpoint()
+    """``df`` computed once, written to the cluster's shared checkpoint folder and read back.
+
+    A written table, unlike a checkpointed RDD, also tells Spark its size, which later joins are planned by.
+    """
+    return Workspace(df.sparkSession).materialize(df, "corpus")
 
 
 def small_side(df: DataFrame, max_mb: int = 32) -> DataFrame:
