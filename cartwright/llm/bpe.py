@@ -28,8 +28,8 @@ from cartwright.llm.words import blocks, gather
 #: Pieces of a byte-level tokenizer: contractions, words, numbers, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded pieces that a Python worker remembers between blocks.
-REMEMBERED = 400_000
-BLOCK_BYTES = 16 << 20
+REMEMBERED = 200_000
+BLOCK_BYTES = 8 << 20
 
 
 class Vocabulary:
