@@ -266,7 +266,7 @@ def customer_history(rows, run_times):
             opened = [h for h in hist if h[0] == k and h[5] is None]
             if not opened:
                 hist.append([k, tier, city, loaded, loaded, None])
-            elif opened[0][3] is not None and loaded is not None and loaded > opened[0][3]:
+            elif loaded is not None and (opened[0][3] is None or loaded > opened[0][3]):
                 opened[0][5] = loaded
                 hist.append([k, tier, city, loaded, loaded, None])
     return [tuple(h) for h in hist]

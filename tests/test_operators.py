@@ -160,3 +160,15 @@ def test_freshness(spark, hours, status):
     df = spark.createDataFrame([(now - dt.timedelta(hours=hours),)], "_loaded_at timestamp_ntz")
     r = q.check_freshness(df, now).collect()[0]
     assert r["status"] == status and r["age_hours"] == pytest.approx(hours)
+
+
+def test_history_closes_version_without_time(spark):
+    from cartwright.operators.history import scd2_timestamp
+
+    def current(time):
+        return spark.createDataFrame([("c1", "Gold", time)], "id string, tier string, at string").withColumn("at", F.to_timestamp_ntz("at"))
+
+    first = scd2_timestamp(None, current(None), "id", ["tier"], "at")
+    second = scd2_timestamp(first, current("2025-02-01 00:00:00"), "id", ["tier"], "at")
+    assert second.count() == 2
+    assert second.where("valid_to IS NULL").count() == 1
