@@ -1,11 +1,12 @@
 """Language-model scores from logistic mixing of bit predictors.
 
-The model spells words bit by bit. Each bit is predicted from several contexts: all that
+Frequent words are predicted from the words before them (:mod:`cartwright.llm.context`). Other words
+are spelled bit by bit. Each bit is predicted from several contexts: all that
 came before in the word, looked up among the words of the training texts, and the last one to four bytes,
 hashed to counters. The predictions are mixed in the logistic domain with weights that are gated by how often
 the word's beginning was seen, and learned online; a last table refines the result by how such
-predictions turned out. Contexts end with the word, so every distinct word is spelled once, and
-a text's score is the sum over its words. The cost of the model follows the vocabulary.
+predictions turned out. These contexts end with the word, so every distinct word is spelled once. A text's score
+is the sum over its words.
 
 All training texts are counted. While learning, a word's own occurrence is taken out of the counts, so that
 the weights fit words that were never seen.
@@ -22,8 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.llm.context import (
+    Mix,
+    code_scores,
+    frequent_words,
+    learn_bits,
+    learn_context,
+    log_odds,
+    mean_mix,
+    new_mix,
+    packed,
+    score_bits,
+    tokens,
+)
 from cartwright.llm.stored import checkpointed, documents
-from cartwright.llm.words import Words, blocks, gather, mix, word_hashes, words
+from cartwright.llm.words import blocks, gather, mix, word_hashes, words
 
 ORDERS = (1, 2, 3, 4)
 #: Counters of each order: 2**18.
@@ -33,8 +47,6 @@ MODELLED = 64
 #: Distinct words whose scores are broadcast; the others are joined.
 COMMON = 1 << 20
 GATES = 12
-BUCKETS = 24
-RATE = 0.5
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -70,12 +82,7 @@ class Model(NamedTuple):
 
     heads: np.ndarray
     slots: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
-
-
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+    mix: Mix
 
 
 def _bits(found: pa.Array) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
@@ -104,11 +111,11 @@ def _bits(found: pa.Array) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.nda
 def count_contexts(column: pa.Array, c: np.ndarray) -> np.ndarray:
     """Zeros and ones in each slot, over the occurrences of the words."""
     out = np.zeros((2, len(ORDERS) << SLOT_BITS))
+    c = c.astype(np.float64)
     for alive, _, bit, slots in _bits(column):
+        place, weight = bit.astype(np.int64) * out.shape[1], c[alive]
         for own in slots:
-            for y in (0, 1):
-                at = bit == y
-                np.add.at(out[y], own[at], c[alive[at]])
+            np.add.at(out.reshape(-1), own + place, weight)
     return out
 
 
@@ -140,27 +147,19 @@ def spell(column: pa.Array, c: np.ndarray, model: Model, learn: bool) -> np.ndar
             ones = np.repeat(np.add.reduceat(c[alive] * bit, starts), sizes).astype(np.float64)
             new[1:] |= bit[1:] != bit[:-1]
         seen, ones = np.maximum(0, seen - own), np.maximum(0, ones - own * bit)
-        inputs = [_stretch((ones + 0.02) / (seen + 0.04))]
+        inputs = [log_odds(seen - ones + 0.02, ones + 0.02)]
+        y = bit.astype(np.float32)
         for slot in slots:
-            one = np.maximum(0, model.slots[1][slot] - own * bit)
-            zero = np.maximum(0, model.slots[0][slot] - own * (1 - bit))
-            inputs.append(_stretch((one + 0.2) / (zero + one + 0.4)))
+            one, zero = model.slots[1][slot], model.slots[0][slot]
+            if learn:
+                one, zero = np.maximum(0, one - y), np.maximum(0, zero - (1 - y))
+            inputs.append(log_odds(zero + np.float32(0.2), one + np.float32(0.2)))
         inputs = np.stack(inputs)
         gate = np.minimum(GATES - 1, np.ceil(np.log2(seen + 1)).astype(np.int64))
-        mixed = np.clip((inputs * model.weights[:, gate]).sum(0), -12, 12)
-        p = 1 / (1 + np.exp(-mixed))
-        bucket = gate * BUCKETS + ((mixed + 12) * (BUCKETS - 1) / 24 + 0.5).astype(np.int64)
         if learn:
-            weight = c[alive].astype(np.float64)
-            total = np.bincount(gate, weight, GATES) + 100
-            for i, row in enumerate((bit - p) * weight * inputs):
-                model.weights[i] += RATE * np.bincount(gate, row, GATES) / total
-            for y in (0, 1):
-                model.refined[y] += np.bincount(bucket[bit == y], weight[bit == y], GATES * BUCKETS)
+            learn_bits(inputs, gate, bit, c[alive].astype(np.float64), model.mix)
         else:
-            zero, one = model.refined[0][bucket], model.refined[1][bucket]
-            p = (p + (one + 8 * p) / (zero + one + 8)) / 2
-            score[alive] += np.log10(np.maximum(1e-9, np.where(bit == 1, p, 1 - p)))
+            score[alive] += score_bits(inputs, gate, bit, model.mix)
     size = pc.binary_length(column).to_numpy(zero_copy_only=False)
     return score - np.maximum(0, size + 1 - MODELLED) * 8 * np.log10(2)
 
@@ -193,24 +192,27 @@ def learn(vocabulary: DataFrame) -> Model:
     slots[:, counted["slot"].to_numpy()] = counted["zero"].to_numpy(), counted["one"].to_numpy()
     # At first, the more often a beginning was seen, the more its own continuations count.
     trust = np.minimum(1, np.arange(GATES) / 4)
-    weights = np.stack([trust, *[(1 - trust) * 0.35] * len(ORDERS)])
-    start = Model(heads, slots, weights, np.zeros((2, GATES * BUCKETS)))
+    start = Model(heads, slots, new_mix([trust, *[(1 - trust) * 0.35] * len(ORDERS)], GATES))
     shared = vocabulary.sparkSession.sparkContext.broadcast(start)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column, c, _ = _whole(batches)
-        model = shared.value._replace(weights=shared.value.weights.copy(), refined=shared.value.refined.copy())
+        own = Mix(*(x.copy() for x in shared.value.mix))
         column, c = column.filter(pa.array(c > 0)), c[c > 0]
         if len(c):
-            spell(column, c, model, learn=True)
-            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.refined.tobytes()]), pa.array([len(c)])], ["weights", "refined", "n"])
+            spell(column, c, shared.value._replace(mix=own), learn=True)
+            yield packed(own, len(c))
 
     parts = vocabulary.mapInArrow(fit, "weights binary, refined binary, n long").collect()  # a few KB a partition
-    if not parts:
-        return start
-    total = sum(r.n for r in parts)
-    weights = sum(np.frombuffer(r.weights).reshape(start.weights.shape) * (r.n / total) for r in parts)
-    return start._replace(weights=weights, refined=sum(np.frombuffer(r.refined).reshape(2, -1) for r in parts))
+    return start._replace(mix=mean_mix(parts, start.mix))
+
+
+def _hashes(column: pa.Array) -> np.ndarray:
+    """Hashes of words that are given one by one; 0 for the empty word."""
+    hashes = np.zeros(len(column), np.uint64)
+    found = words(column.cast(pa.large_binary()).cast(pa.large_string()))
+    hashes[found.text] = word_hashes(found)
+    return hashes
 
 
 def score_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -227,35 +229,39 @@ def score_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     counted = checkpointed(count_words(docs))
     n, v = counted.agg(F.sum("c"), F.count_if(F.col("c") > 0)).first()
     n, v = n or 0, v or 0
-    vocabulary = counted.repartition(parts, F.substring("word", 1, 2)).sortWithinPartitions("word")
+    frequent = checkpointed(frequent_words(counted))
+    listed = frequent.toArrow().combine_chunks()  # bounded by frequent_words
+    codes, uses = _hashes(pa.chunked_array(listed["word"]).combine_chunks()), listed["c"].to_numpy()
+    context = spark.sparkContext.broadcast(learn_context(docs.where("learn"), codes, uses, n - int(uses.sum())))
+    others = counted.join(F.broadcast(frequent.select("word")), "word", "left_anti")
+    vocabulary = others.repartition(parts, F.substring("word", 1, 2)).sortWithinPartitions("word")
     model = spark.sparkContext.broadcast(learn(vocabulary))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column, c, total = _whole(batches)
         if len(c):
             score = spell(column, c, model.value, learn=False)
-            hashes = np.zeros(len(c), np.uint64)
-            found = words(column.cast(pa.large_binary()).cast(pa.large_string()))
-            hashes[found.text] = word_hashes(found)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes.view(np.int64), c, total, score)], ["word", "c", "n", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (_hashes(column).view(np.int64), c, total, score)], ["word", "c", "n", "score"])
 
     scores = checkpointed(vocabulary.mapInArrow(spelled, "word long, c long, n long, score double"))
-    common = scores.orderBy(F.col("n").desc(), "word").limit(COMMON).toArrow().sort_by("word")
-    listed = spark.sparkContext.broadcast((common["word"].to_numpy(), common["c"].to_numpy().astype(np.int32), common["score"].to_numpy().astype(np.float32)))
+    common = scores.orderBy(F.col("n").desc(), "word").limit(COMMON).toArrow()
+    # Nothing is left to spell of words with a code.
+    known, c, score = np.r_[common["word"].to_numpy(), codes.view(np.int64)], np.r_[common["c"].to_numpy(), uses], np.r_[common["score"].to_numpy(), np.zeros(len(codes))]
+    order = np.argsort(known)
+    looked_up = spark.sparkContext.broadcast((known[order], c[order], score[order].astype(np.float32)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, c, score = listed.value
-        for batch in blocks(batches, "text", 8 << 20):
-            found: Words = words(batch.column("text"))
-            value = np.r_[word_hashes(found, lower=True).view(np.int64), np.zeros(batch.num_rows, np.int64)]
-            text = np.r_[found.text, np.arange(batch.num_rows)]
+        known, c, score = looked_up.value
+        for batch in blocks(batches, "text", 1 << 20):
+            found = tokens(words(batch.column("text")), context.value.known, context.value.place)
+            value, text = found.value.view(np.int64), found.text
             # Each distinct word is looked up once.
             distinct, which = np.unique(value, return_inverse=True)
             at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
             hit, at = (known[at] == distinct)[which], at[which]
             t, at = text[hit], at[hit]
             rows = batch.num_rows
-            sums = [np.bincount(text, minlength=rows), np.bincount(t[c[at] > 0], minlength=rows), np.bincount(t, np.log10((c[at] + 1) / (n + v + 1)), rows), np.bincount(t, score[at].astype(np.float64), rows)]
+            sums = [np.bincount(text, minlength=rows), np.bincount(t[c[at] > 0], minlength=rows), np.bincount(t, np.log10((c[at] + 1) / (n + v + 1)), rows), np.bincount(t, score[at].astype(np.float64), rows) + np.bincount(text, code_scores(found, context.value), rows)]
             size = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             rare, times = np.unique(np.stack((text[~hit], which[~hit])), axis=1, return_counts=True)
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare[0], np.arange(rows + 1)).astype(np.int32)), pa.StructArray.from_arrays([pa.array(distinct[rare[1]]), pa.array(times)], ["word", "times"]))
