@@ -12,27 +12,30 @@ DAY_FIRST_DATE = "dd/MM/yyyy"
 # ISO year-month-day; month and day may be unpadded.
 ISO_DATE = "yyyy-M-d"
 
+# One or two ASCII digits for each field but the year: the patterns above would also take "001".
+_TIMESTAMP_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+_DATE_SHAPE = r"^([0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\z"
 
-def parse_day_first_timestamp(c: Column, fmt: str = DAY_FIRST_TIMESTAMP) -> Column:
+
+def parse_day_first_timestamp(c: Column) -> Column:
     """Whole text as a zone-less day-first timestamp; NULL when it does not parse.
 
     ``try_to_timestamp`` guards the strict ``to_timestamp_ntz`` so invalid text
     gives NULL; parsing straight to a zone-less value avoids shifting wall
     times that fall into a daylight-saving gap of the session time zone.
     """
-    f = F.lit(fmt)
-    return F.when(F.try_to_timestamp(c, f).isNotNull(), F.to_timestamp_ntz(c, f))
+    f = F.lit(DAY_FIRST_TIMESTAMP)
+    return F.when(c.rlike(_TIMESTAMP_SHAPE) & F.try_to_timestamp(c, f).isNotNull(), F.to_timestamp_ntz(c, f))
 
 
-def parse_flexible_date(c: Column, day_first: str = DAY_FIRST_DATE, iso: str = ISO_DATE) -> Column:
+def parse_flexible_date(c: Column) -> Column:
     """Date from text: day-first when the untrimmed text has the shape ``__/__/____``, else ISO.
 
     There is no fallback: ``1/2/2024`` lacks the shape, goes to the ISO branch
     and gives NULL.
     """
-    return F.when(c.like("__/__/____"), F.try_to_date(c, day_first)).otherwise(
-        F.try_to_date(c, iso)
-    )
+    date = F.when(c.like("__/__/____"), F.try_to_date(c, DAY_FIRST_DATE)).otherwise(F.try_to_date(c, ISO_DATE))
+    return F.when(c.rlike(_DATE_SHAPE), date)
 
 
 def ntz_literal(value) -> Column:

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain decimal or exponent syntax: what may be read as a double. Spark's own
-# cast would also accept "NaN", "Infinity" and suffixes such as "10d".
-_PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Plain decimal or exponent syntax in ASCII digits. Spark's own casts would also accept
+# "NaN", "Infinity", suffixes such as "10d", digits of other scripts, and tabs or
+# newlines around the number.
+_PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _plain(text: Column, kind: str) -> Column:
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(kind))
 
 
 def clean_amount(c: Column) -> Column:
@@ -16,18 +21,17 @@ def clean_amount(c: Column) -> Column:
     Any other text (other currency signs, ``n/a``, more than 10 integer
     digits) gives NULL. A decimal comma is therefore misread, on purpose.
     """
-    return F.trim(F.translate(c, "$,", "")).try_cast("decimal(12,2)")
+    return _plain(F.trim(F.translate(c, "$,", "")), "decimal(12,2)")
 
 
 def parse_whole_number(c: Column) -> Column:
     """Decimal text rounded half-up to a whole number, as a long; else NULL."""
-    return F.trim(c).try_cast("decimal(38,0)").try_cast("long")
+    return _plain(F.trim(c), "decimal(38,0)").try_cast("long")
 
 
 def parse_double(c: Column) -> Column:
     """Plain decimal or exponent text read as a double; anything else gives NULL."""
-    t = F.trim(c)
-    return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("double"))
+    return _plain(F.trim(c), "double")
 
 
 def clean_quantity(c: Column) -> Column:
@@ -71,9 +75,14 @@ def rounded_ratio(num: Column, den: Column, times: int = 1, places: int = 2) ->
 
     Computed in exact decimals with at least 16 fractional digits before the
     final rounding, so the result is a true half-up rounding of the ratio.
+    Numerators from 10^18 on leave room for 6 fractional digits.
     """
-    n = num.try_cast("decimal(24,6)")
-    if times != 1:
-        n = n * F.lit(times).cast("decimal(6,0)")
     d = F.when(den != 0, den).cast("decimal(20,0)")
-    return F.round(F.try_divide(n, d), places).cast(f"decimal(38,{places})")
+
+    def ratio(kind: str) -> Column:
+        n = num.try_cast(kind)
+        if times != 1:
+            n = F.try_multiply(n, F.lit(times).cast("decimal(6,0)"))
+        return F.round(F.try_divide(n, d), places).try_cast(f"decimal(38,{places})")
+
+    return F.coalesce(ratio("decimal(24,6)"), ratio("decimal(38,6)"))

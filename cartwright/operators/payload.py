@@ -74,6 +74,15 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, _S)])
 
 
+def is_single_value(data: Column) -> Column:
+    """Whether the text is one JSON value with nothing behind it.
+
+    The object parser stops at the closing brace. Inside an array, anything that follows makes the array
+    invalid or changes its length; the added element shows a text that closes the array itself.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), data, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def reject_reason(data: Column, flagged: Column) -> Column:
     """Why a payload is rejected: ``null``, ``not_object``, ``invalid_json``; NULL when valid.
 
@@ -84,9 +93,10 @@ def reject_reason(data: Column, flagged: Column) -> Column:
     non-object value (array, string, number, ``null``) from broken text.
     """
     as_object = F.from_json(data, _CORRUPT_ONLY, JSON_OPTIONS)
-    object_ok = as_object.isNotNull() & as_object[CORRUPT].isNull()
+    single = is_single_value(data)
+    object_ok = as_object.isNotNull() & as_object[CORRUPT].isNull() & single
     wrapped = F.from_json(F.concat(F.lit('{"v":'), data, F.lit("}")), _WRAPPED, JSON_OPTIONS)
-    value_ok = wrapped.isNotNull() & wrapped[CORRUPT].isNull()
+    value_ok = wrapped.isNotNull() & wrapped[CORRUPT].isNull() & single
     starts_object = F.ltrim(data).startswith("{")
     return (
         F.when(data.isNull(), F.lit("null"))
@@ -101,7 +111,7 @@ def parse_payload(df: DataFrame, schema: T.StructType, col: str = "data", out: s
     """Add the parsed payload struct ``out`` and its ``_reject_reason`` (NULL when valid)."""
     parsed = F.from_json(F.col(col), _with_corrupt(schema), JSON_OPTIONS)
     tmp = df.withColumn("_parsed", parsed)
-    flagged = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull()
+    flagged = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull() | ~is_single_value(F.col(col))
     fields = [F.col(f"_parsed.{f.name}").alias(f.name) for f in schema.fields]
     return tmp.withColumn("_reject_reason", reject_reason(F.col(col), flagged)).withColumn(
         out, F.when(F.col(col).isNotNull(), F.struct(*fields))

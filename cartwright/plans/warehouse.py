@@ -13,6 +13,7 @@ import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.plans import marts, staging
 from cartwright.sources.io import (
@@ -28,6 +29,8 @@ from cartwright.sources.workspace import Workspace
 # Reporting date for recency, future-order and demand windows.
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 
+LANDING_TABLES = ("raw_orders", "raw_products", "channel_mapping", "country_config")
+
 
 class RetailWarehouse:
     """Tables of one landing folder, each computed once and stored."""
@@ -99,14 +102,26 @@ class RetailWarehouse:
         return self._stored("dim_customers", lambda: marts.dim_customers(self.int_customer_summary(), self.countries()))
 
 
-_WAREHOUSES: dict[tuple[str, str], RetailWarehouse] = {}
+_WAREHOUSES: dict[tuple[str, str], tuple[tuple, RetailWarehouse]] = {}
 _GUARD = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> RetailWarehouse:
-    """The session's warehouse for ``source_dir``, so queries share stored tables."""
+    """The session's warehouse for ``source_dir``, so queries share stored tables.
+
+    When landing files were added, replaced or removed, all tables are built anew.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    state = landing_state(spark, source_dir)
     with _GUARD:
-        if key not in _WAREHOUSES:
-            _WAREHOUSES[key] = RetailWarehouse(spark, source_dir)
-        return _WAREHOUSES[key]
+        if key not in _WAREHOUSES or _WAREHOUSES[key][0] != state:
+            _WAREHOUSES[key] = state, RetailWarehouse(spark, source_dir)
+        return _WAREHOUSES[key][1]
+
+
+def landing_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Number, size, latest change and a hash of the landing files; their content is not read."""
+    paths = [f"{source_dir.rstrip('/')}/{name}.parquet" for name in LANDING_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime"), F.sum(mark)).first())

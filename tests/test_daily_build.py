@@ -18,3 +18,15 @@ def test_daily_build_steps(spark, data_dir):
     assert steps["customer_tier_snapshot"]["status"] == "built"
     assert steps["product_price_snapshot"]["status"] == "built"
     assert [r["step"] for r in sorted(steps.values(), key=lambda r: r["step"])] == list(range(1, len(steps) + 1))
+
+
+def test_changed_landing_files_are_read_anew(spark, data_dir, tmp_path):
+    for name in ("raw_orders", "channel_mapping", "country_config"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    products = spark.read.parquet(f"{data_dir}/sf0.001/raw_products.parquet")
+    products.limit(1).write.parquet(f"{tmp_path}/raw_products.parquet")
+    first = catalog.stg_products_build(spark, str(tmp_path))
+    assert first.inputFiles() == catalog.stg_products_build(spark, str(tmp_path)).inputFiles()
+    assert first.count() == 1
+    products.write.mode("append").parquet(f"{tmp_path}/raw_products.parquet")
+    assert catalog.stg_products_build(spark, str(tmp_path)).count() > 1

@@ -13,6 +13,7 @@ from cartwright.operators import quality as q
 from cartwright.operators.dedup import latest_per_key
 from cartwright.operators.history import scd2_check, scd2_timestamp
 from cartwright.operators.incremental import high_water_mark, newer_than, sync_columns, upsert, upsert_if_newer
+from cartwright.operators.payload import ORDER_PAYLOAD_SCHEMA, parse_payload
 
 
 def _one(spark, values, fn, typ="string"):
@@ -36,6 +37,27 @@ def test_day_first_timestamp(spark):
     assert got == [dt.datetime(2024, 3, 5, 14, 30), dt.datetime(2024, 3, 5, 4, 5, 6), None, None]
 
 
+def test_only_plain_ascii_numbers_and_dates(spark):
+    odd = ["\t12", "12\n", "\u0661\u0662", "12d"]
+    for fn in (cf.clean_amount, cf.parse_whole_number, cf.parse_double, cf.clean_quantity, cf.clean_discount):
+        assert _one(spark, odd, fn) == [None] * 4
+    assert _one(spark, ["2024-001-05", "2024-1-5\n", "02024-01-05"], cf.parse_flexible_date) == [None] * 3
+    assert _one(spark, ["005/3/2024 1:2:3", "5/3/2024 1:2:003"], cf.parse_day_first_timestamp) == [None] * 2
+
+
+def test_rounded_ratio_of_large_amounts(spark):
+    got = _one(spark, [Decimal(10**18), Decimal(1), None], lambda c: cf.rounded_ratio(c, F.lit(3)), "decimal(38,6)")
+    assert got == [Decimal("333333333333333333.33"), Decimal("0.33"), None]
+
+
+def test_payloads_with_text_behind_the_object_are_rejected(spark):
+    broken = ['{"event_id":"a"} garbage', '{"event_id":"a"}}', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a"}]', '1,"b":2', "{", ""]
+    rows = broken + [' {"event_id":"a"} ', '{"order":"text"}', "[1]", "null", None]
+    parsed = parse_payload(spark.createDataFrame([(x,) for x in rows], "data string"), ORDER_PAYLOAD_SCHEMA)
+    got = [r[0] for r in parsed.select("_reject_reason").collect()]
+    assert got == ["invalid_json"] * len(broken) + [None, None, "not_object", "not_object", "null"]
+
+
 def test_flags(spark):
     got = _one(spark, [" YES ", "1", "true", "y", "no", None, "0"], cf.flag_from_text)
     assert got == [True, True, True, True, False, False, False]
