@@ -28,6 +28,7 @@ FRESHNESS_NOW = dt.datetime(2026, 8, 31)
 INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1)
 # First run of the monthly staging, fact and customer-history replays.
 FIRST_ORDER_RUN = dt.datetime(2025, 2, 1)
+SECOND_MARGIN_RUN = dt.datetime(2025, 4, 1)
 # First run of the monthly product-price history.
 FIRST_PRODUCT_RUN = dt.datetime(2025, 1, 1)
 
@@ -418,6 +419,12 @@ def fct_orders_monthly_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fct_orders_margin_switch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table after three runs between which the margin column was switched off and on again."""
+    wh = _wh(spark, source_dir)
+    return runs.fct_orders_margin_switch(wh.raw_orders(), wh.stg_products(), wh.channels(), wh.ws, FIRST_ORDER_RUN, SECOND_MARGIN_RUN)
+
+
 def staging_refresh_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return analysis.staging_refresh_drift(wh.stg_orders(), stg_orders_monthly_runs(spark, source_dir))

@@ -70,10 +70,14 @@ def staging_run(target: DataFrame | None, raw: DataFrame, env: str = "dev") -> D
     return upsert(target, staged, ["event_id"])
 
 
-def fact_run(target: DataFrame | None, stg: DataFrame, products: DataFrame, channels: DataFrame) -> DataFrame:
-    """One incremental fact run: lines dated after the stored latest date, upserted by line key."""
+def fact_run(target: DataFrame | None, stg: DataFrame, products: DataFrame, channels: DataFrame, show_margin: bool = False) -> DataFrame:
+    """One incremental fact run: lines dated after the stored latest date, upserted by line key.
+
+    The result has the columns of this run. When ``show_margin`` is switched on, the effective margin is NULL on rows
+    stored before; when it is switched off, the column goes.
+    """
     mark = high_water_mark(target, "order_date")
-    candidates = marts.fct_orders(marts.enrich_orders(stg, products), channels)
+    candidates = marts.fct_orders(marts.enrich_orders(stg, products), channels, show_margin)
     new_rows = newer_than(candidates, "order_date", mark, floor=FACT_FLOOR_DATE)
     return upsert(target, new_rows, ["order_line_key"])
 
@@ -110,14 +114,26 @@ def stg_orders_monthly_runs(raw: DataFrame, ws: Workspace, first: dt.datetime, e
     return staging_run_tables(raw, ws, first, env)[-1]
 
 
-def fact_runs(staging_tables: list[DataFrame], products: DataFrame, channels: DataFrame, ws: Workspace) -> DataFrame:
-    """One fact run after each staging run, each reading that run's whole staging table."""
+def fact_runs(staging_tables: list[DataFrame], products: DataFrame, channels: DataFrame, ws: Workspace,
+              margins: list[bool] | None = None) -> DataFrame:
+    """One fact run after each staging run, each reading that run's whole staging table.
+
+    ``margins`` says for each run whether it has the effective margin (default: none has).
+    """
     fct = None
-    for stg in staging_tables:
-        fct = ws.materialize(fact_run(fct, stg, products, channels), "fct_orders_run")
+    for stg, show_margin in zip(staging_tables, margins or [False] * len(staging_tables), strict=True):
+        fct = ws.materialize(fact_run(fct, stg, products, channels, show_margin), "fct_orders_run")
     return fct
 
 
+def fct_orders_margin_switch(raw: DataFrame, products: DataFrame, channels: DataFrame, ws: Workspace,
+                             first: dt.datetime, second: dt.datetime) -> DataFrame:
+    """Staging and fact runs at two times and over all rows, with the margin column on, off and on again."""
+    end = max(second, last_loaded(raw) or second) + dt.timedelta(days=1)
+    tables = [t for _, t in replay_runs(raw, ws, [first, second, end], lambda tgt, vis, _: staging_run(tgt, vis), "stg_orders_run")]
+    return fact_runs(tables, products, channels, ws, [True, False, True])
+
+
 def fct_orders_monthly_runs(raw: DataFrame, products: DataFrame, channels: DataFrame, ws: Workspace,
                             first: dt.datetime, env: str = "dev") -> DataFrame:
     """Staging then fact incremental runs at every month start; returns the final fact table."""

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from cartwright.plans import runs
+from cartwright.plans import runs, staging
 from cartwright.sources.io import RAW_ORDERS_SCHEMA, RAW_PRODUCTS_SCHEMA, read_raw
 from cartwright.sources.workspace import Workspace
 
@@ -62,3 +62,20 @@ def test_product_history(spark, data_dir, folder):
     last = max(r[1] for r in rows if r[1] is not None)
     want = Counter(brute.product_history(rows, runs.month_starts(FIRST_PRODUCT_RUN, last)))
     assert got == want
+
+
+def test_margin_column_follows_each_fact_run(spark, data_dir):
+    channels = spark.read.parquet(f"{data_dir}/odd/channel_mapping.parquet")
+    raw, _ = _raw(spark, data_dir, "odd")
+    products = staging.stage_products(_raw(spark, data_dir, "odd", "raw_products", RAW_PRODUCTS_SCHEMA)[0])
+    second, ws = dt.datetime(2025, 4, 1), Workspace(spark)
+    got = runs.fct_orders_margin_switch(raw, products, channels, ws, FIRST_ORDER_RUN, second)
+    times = [FIRST_ORDER_RUN, second, dt.datetime(2100, 1, 1)]
+    tables = [t for _, t in runs.replay_runs(raw, ws, times, lambda tgt, vis, _: runs.staging_run(tgt, vis), "stg")]
+    before = runs.fact_runs(tables[:2], products, channels, ws)
+    plain = runs.fact_run(before, tables[2], products, channels)
+    assert "effective_margin_pct" not in before.columns
+    assert Counter(got.drop("effective_margin_pct").collect()) == Counter(plain.collect())
+    latest = before.agg({"order_date": "max"}).first()[0]
+    assert got.where(got.order_date <= latest).where("effective_margin_pct IS NOT NULL").count() == 0
+    assert got.where("effective_margin_pct IS NOT NULL").count() > 0
