@@ -9,14 +9,15 @@ frequent shingles of one class are indexed, which far fewer texts share. g grows
 pairs few. Which shingles count as frequent changes the work, never the result.
 
 Texts under one index entry are candidates. They are not all paired with each other. First each meets a
-centre of its entries, which joins most groups of copies; only texts that are still apart are paired. This is done
+centre of its entries, which joins most groups of copies, and again as long as there are many pairs of texts that are apart
+and each round at least halves them. Only texts that are apart after that are paired. This is done
 twice: with what the index tells, which leaves few texts that can have a partner at all, and
 then with the sets of these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ PERCENT = 75
 FREQUENT = 1 << 19
 #: Texts that must share a shingle before it counts as frequent.
 SHARED = 4
-#: Rounds in which texts meet a centre before all that are still apart are paired.
-CENTRE_ROUNDS = 1
+#: Pairs an index entry from which texts meet another centre first. It changes the work, never the result.
+CROWDED = 4
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,7 +174,11 @@ def similar(common: Column, a: Column, b: Column) -> Column:
 
 
 def index_texts(docs: DataFrame, shared: DataFrame, text: str, length: int) -> DataFrame:
-    """Index entries that several sets have: key, node, kind."""
+    """Index entries that several sets have: key, node, kind, and weight.
+
+    The weight of a node is the number of texts it shares its entries with, highest for the text
+    that the others of a group were made from.
+    """
     listed = shared.orderBy(F.col("n").desc(), "shingle").limit(FREQUENT).toArrow()["shingle"].to_numpy()
     order = docs.sparkSession.sparkContext.broadcast(Order(listed.view(np.uint64)))
 
@@ -187,8 +192,9 @@ def index_texts(docs: DataFrame, shared: DataFrame, text: str, length: int) -> D
 
     entry = Window.partitionBy("key")
     indexed = docs.select(text).mapInArrow(index, "key long, node long, kind byte")
-    indexed = indexed.withColumns({"_min": F.min("node").over(entry), "_max": F.max("node").over(entry)})
-    return checkpointed(indexed.where("_min < _max").select("key", "node", "kind").distinct())
+    indexed = indexed.withColumns({"_min": F.min("node").over(entry), "_max": F.max("node").over(entry), "_texts": F.count("*").over(entry)})
+    indexed = indexed.where("_min < _max").select("key", "node", "kind", "_texts").distinct()
+    return checkpointed(indexed.withColumn("weight", F.sum("_texts").over(Window.partitionBy("node"))).drop("_texts"))
 
 
 def read_members(docs: DataFrame, nodes: DataFrame, text: str, length: int) -> DataFrame:
@@ -215,19 +221,25 @@ def read_members(docs: DataFrame, nodes: DataFrame, text: str, length: int) -> D
 
 
 def still_open(indexed: DataFrame, joined: DataFrame) -> DataFrame:
-    """Entries whose texts are in different components, with these."""
-    entry = Window.partitionBy("key")
-    placed = indexed.drop("component").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = placed.withColumns({"_min": F.min("component").over(entry), "_max": F.max("component").over(entry)})
-    return checkpointed(placed.where("_min < _max").drop("_min", "_max"))
+    """Entries whose texts are in different components, with these.
+
+    ``others`` is the number of texts under the key that are in other components than the entry's.
+    """
+    entry, group = Window.partitionBy("key"), Window.partitionBy("key", "component")
+    placed = indexed.select("key", "node", "kind", "weight").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return checkpointed(placed.withColumn("others", F.count("*").over(entry) - F.count("*").over(group)).where("others > 0"))
 
 
 def with_centres(indexed: DataFrame, turn: int) -> DataFrame:
-    """Each node with the centre of another component that it meets in most entries: a, b, common, mixed."""
-    centre = F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("h"), "node", "component", "kind")).over(Window.partitionBy("key"))
+    """Each node with the centre of another component that it meets in most entries: a, b, common, mixed.
+
+    The centre of an entry is its heaviest text; in later turns, the heaviest of a share chosen by hash.
+    """
+    share = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(5 if turn else 1)).alias("share")
+    centre = F.max(F.struct(share, "weight", "node", "component", "kind")).over(Window.partitionBy("key"))
     met = indexed.withColumn("c", centre).where("component != c.component")
-    met = met.groupBy(F.col("node").alias("a"), F.col("c.node").alias("b")).agg(*_common("kind", F.col("c.kind")))
-    return met.groupBy("a").agg(F.max(F.struct("common", "mixed", "b")).alias("best")).select("a", "best.b", "best.common", "best.mixed")
+    met = met.groupBy(F.col("node").alias("a"), F.col("c.node").alias("b")).agg(F.count("*").alias("met"), *_common("kind", F.col("c.kind")))
+    return met.groupBy("a").agg(F.max(F.struct("met", "common", "mixed", "b")).alias("best")).select("a", "best.b", "best.common", "best.mixed")
 
 
 def apart(indexed: DataFrame) -> DataFrame:
@@ -256,15 +268,30 @@ def possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return pairs.where(similar(F.least(F.col("common") + hidden + behind, "n_a", "n_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
+def meet_centres(indexed: DataFrame, links: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """More links, found by ``compare`` between texts and centres; the components; and the entries still open."""
+    before, turn = float("inf"), 0
+    while True:
+        groups = components(links)
+        indexed, turn = still_open(indexed, groups), turn + 1
+        entries, pairs = indexed.agg(F.count("*"), F.coalesce(F.sum("others") / 2, F.lit(0.0))).first()
+        if pairs <= CROWDED * entries or pairs > before / 2:
+            return links, groups, indexed
+        links, before = links.unionAll(compare(with_centres(indexed, turn))), pairs
+
+
 def similar_groups(docs: DataFrame, sizes: DataFrame, shared: DataFrame, text: str, length: int) -> DataFrame:
     """Component of each node that has a similar one: node, component."""
     indexed = index_texts(docs, shared, text, length)
     sizes = checkpointed(sizes.select("node", "n").join(indexed.select("node").distinct(), "node", "left_semi").distinct())
 
+    def hopeful(pairs: DataFrame) -> DataFrame:
+        return checkpointed(possible(pairs, sizes))
+
     # With what the index tells. A centre may have been met in fewer entries than it shares; then the pair comes again below.
-    near = checkpointed(possible(with_centres(indexed.withColumn("component", F.col("node")), 0), sizes))
-    groups = components(near)
-    near = checkpointed(near.unionAll(possible(apart(still_open(indexed, groups)), sizes)))
+    near = hopeful(with_centres(indexed.withColumn("component", F.col("node")), 0))
+    near, groups, parted = meet_centres(indexed, near, hopeful)
+    near = checkpointed(near.unionAll(hopeful(apart(parted))))
 
     nodes = checkpointed(near.select(F.col("a").alias("node")).unionAll(near.select(F.col("b").alias("node"))).distinct())
     members = read_members(docs, nodes, text, length)
@@ -275,14 +302,10 @@ def similar_groups(docs: DataFrame, sizes: DataFrame, shared: DataFrame, text: s
         return checkpointed(pairs.join(a, "a").join(b, "b").where(similar(common, F.size("_a"), F.size("_b"))).select("a", "b"))
 
     # With the sets. Pairs from different groups are all among those compared first.
-    found = verified(near)
     indexed = indexed.join(groups.withColumnRenamed("component", "_group"), "node")
     indexed = indexed.withColumn("key", F.xxhash64("key", "_group")).drop("_group")
-    for turn in range(1, 1 + CENTRE_ROUNDS):
-        indexed = still_open(indexed, components(found))
-        found = found.unionAll(verified(possible(with_centres(indexed, turn), sizes)))
-    rest = apart(still_open(indexed, components(found)))
-    return components(found.unionAll(verified(possible(rest, sizes))))
+    found, _, parted = meet_centres(indexed, verified(near), lambda pairs: verified(possible(pairs, sizes)))
+    return components(found.unionAll(verified(possible(apart(parted), sizes))))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = SHINGLE) -> DataFrame:
