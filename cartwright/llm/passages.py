@@ -112,6 +112,22 @@ def _order(*keys: np.ndarray) -> np.ndarray:
     return np.lexsort(keys[::-1])
 
 
+def _compare(value: np.ndarray, ids: np.ndarray, ties: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are the first of their value, and which repeat it.
+
+    Rows equal to the first in id, text and place are copies of it: they are neither.
+    """
+    if not len(value):
+        return np.zeros(0, bool), np.zeros(0, bool)
+    order = _order(value, ids, ties, place)
+    new = np.r_[True, value[order][1:] != value[order][:-1]]
+    start = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    first, again = np.zeros(len(value), bool), np.zeros(len(value), bool)
+    first[order] = new
+    again[order] = (ids[order] != ids[start]) | (ties[order] != ties[start]) | (place[order] != place[start])
+    return first, again
+
+
 def repeated_spans(docs: DataFrame, text: str, window: int = WINDOW, run: int = RUN, bits: int = MAP_BITS) -> DataFrame:
     """Spans of words covered by windows that also start earlier: id, tie, first, last (exclusive).
 
@@ -137,9 +153,9 @@ def repeated_spans(docs: DataFrame, text: str, window: int = WINDOW, run: int =
             whole = runs(hashes, window)
             same = mix(whole[first] ^ mix(whole[first + count - 1] + count.astype(np.uint64)))
             same = np.where(count <= window, same, mix(np.arange(len(first), dtype=np.uint64)))
-            order = _order(same, ids, ties, place)
-            sent = np.zeros(len(first), bool)
-            sent[order[np.r_[True, same[order][1:] != same[order][:-1]]]] = True
+            sent, again = _compare(same, ids, ties, place)
+            # Copies of a document that is sent get their spans from it.
+            first, count, minimiser, ids, ties, place, sent = (x[sent | again] for x in (first, count, minimiser, ids, ties, place, sent))
             low, high = found.start[first], found.end[first + count + window - 2]
             data = found.data.tobytes()
             packed = [data[a:b].decode() if s else None for a, b, s in zip(low.tolist(), high.tolist(), sent.tolist(), strict=True)]
@@ -180,15 +196,8 @@ def later(batches: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
     step = np.arange(len(row)) - np.repeat(np.cumsum(np.where(known, 0, count)) - np.where(known, 0, count), np.where(known, 0, count))
     value = whole[found.first[row] + step] if len(row) else whole[:0]
     at = first[row] + step
-    order = _order(value, ids[row], ties[row], at)
-    row, at, value = row[order], at[order], value[order]
-    again = np.r_[False, value[1:] == value[:-1]] if len(row) else np.zeros(0, bool)
-    # The first of its kind and rows equal to it in id, text and place have nothing before them.
-    start = np.maximum.accumulate(np.where(again, 0, np.arange(len(row)))) if len(row) else row
-    again &= (ids[row] != ids[row[start]]) | (ties[row] != ties[row[start]]) | (at != at[start])
+    _, again = _compare(value, ids[row], ties[row], at)
     row, at = row[again], at[again]
-    order = _order(row, at)
-    row, at = row[order], at[order]
     new = np.r_[True, (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)] if len(row) else np.zeros(0, bool)
     cuts = np.flatnonzero(new)
     last = at[np.r_[cuts[1:], len(at)] - 1] + window if len(row) else at

@@ -57,3 +57,10 @@ def test_odd_rows(spark):
     # The same row twice is one document; a document without an id comes last.
     assert sorted((r.doc_id or 0, r.id, r.n_removed) for r in got) == [(0, 1, 0), (0, 1, 30), (3, 1, 0), (3, 1, 0)]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_row_in_one_partition_are_one_document(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "wv")
+    rows = [(3, passage), (3, passage), (None, other), (None, other), (5, passage)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, r.n_removed, r.text) for r in got) == [(0, 0, other), (0, 0, other), (3, 0, passage), (3, 0, passage), (5, 30, "")]
