@@ -10,6 +10,11 @@ windows whose minimiser occurs twice are sent; what occurs twice is kept as a bi
 map of fixed size, which may let through more than needed but never less. And of equal
 pieces in one block of texts only the first is sent, so a passage that a third of
 all documents share does not flood its bucket.
+
+A short line that many documents hold between different words gives as many different
+pieces with one minimiser. The windows of such a common minimiser travel one by one,
+each as its hash and to the bucket of that hash, so that equal windows still meet but
+no bucket gets more than one row of each block.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ WINDOW = 20
 RUN = 6
 #: 2**26 bits: 8 MB.
 MAP_BITS = 26
+#: Windows of a minimiser with more pieces than this travel one by one.
+COMMON = 1000
 
 _LAST = np.iinfo(np.int64).max
 
@@ -79,8 +86,13 @@ def _bit(minimiser: np.ndarray, bits: int) -> np.ndarray:
     return (minimiser >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def repeated_minimisers(docs: DataFrame, text: str, window: int, run: int, bits: int) -> np.ndarray:
-    """Bit map of the minimisers that occur more than once in the corpus."""
+def _marked(bitmap: np.ndarray, minimiser: np.ndarray, bits: int) -> np.ndarray:
+    bit = _bit(minimiser, bits)
+    return (bitmap[bit >> 6] >> (bit & 63)) & 1 > 0
+
+
+def repeated_minimisers(docs: DataFrame, text: str, window: int, run: int, bits: int, common: int) -> np.ndarray:
+    """Two bit maps: minimisers that occur more than once in the corpus, and more than ``common`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
@@ -89,20 +101,21 @@ def repeated_minimisers(docs: DataFrame, text: str, window: int, run: int, bits:
             pieces = _pieces(found, hashes, window, run)
             value = np.r_[pieces.minimiser, pieces.minimiser[_repeats_itself(pieces, hashes, window, run)]]
             value, n = np.unique(value, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(np.minimum(n, 2).astype(np.int8))], ["m", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n.astype(np.int32))], ["m", "n"])
 
-    counted = docs.select(text).mapInArrow(count, "m long, n byte")
+    counted = docs.select(text).mapInArrow(count, "m long, n int")
     repeated = counted.groupBy("m").agg(F.sum("n").alias("n")).where("n > 1")
     bit = F.shiftrightunsigned("m", 64 - bits)
-    sets = repeated.groupBy(F.shiftright(bit, 6).alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")
-    )
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    often = F.when(F.col("n") > common, one).otherwise(F.lit(0).cast("long"))
+    sets = repeated.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("twice"), F.bit_or(often).alias("often"))
     table = sets.toArrow()  # at most 2**bits / 64 rows
-    out = np.zeros(1 << bits - 6, np.int64)
-    out[table["at"].to_numpy()] = table["bits"].to_numpy()
+    out = np.zeros((2, 1 << bits - 6), np.int64)
+    out[:, table["at"].to_numpy()] = table["twice"].to_numpy(), table["often"].to_numpy()
     return out
 
 
+#: Without words and with a count of 0: one window, whose hash is the bucket. Without words and with a count: repeated windows.
 _PIECE = "bucket long, id long, tie long, first int, count int, words string"
 _SPAN = "id long, tie long, first int, last int"
 
@@ -128,42 +141,54 @@ def _compare(value: np.ndarray, ids: np.ndarray, ties: np.ndarray, place: np.nda
     return first, again
 
 
-def repeated_spans(docs: DataFrame, text: str, window: int = WINDOW, run: int = RUN, bits: int = MAP_BITS) -> DataFrame:
+def repeated_spans(docs: DataFrame, text: str, window: int = WINDOW, run: int = RUN, bits: int = MAP_BITS, common: int = COMMON) -> DataFrame:
     """Spans of words covered by windows that also start earlier: id, tie, first, last (exclusive).
 
     ``docs`` has id and tie (both long), which order the documents, and ``text``. Spans of one document may overlap.
     """
     context = docs.sparkSession.sparkContext
-    seen_twice = context.broadcast(repeated_minimisers(docs, text, window, run, bits))
+    seen = context.broadcast(repeated_minimisers(docs, text, window, run, bits, common))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
             found = words(batch.column(text))
             hashes = word_hashes(found)
             p = _pieces(found, hashes, window, run)
-            bit = _bit(p.minimiser, bits)
-            hit = (seen_twice.value[bit >> 6] >> (bit & 63)) & 1 > 0
-            first, count, minimiser = (x[hit] for x in p)
-            if not len(first):
-                continue
-            doc = found.text[first]
-            ids, ties = (batch.column(c).fill_null(_LAST).to_numpy()[doc] for c in ("id", "tie"))
-            place = first - found.first[doc]
-            # Up to a window's length of windows, the first and the last hold all words.
+            twice, often = (_marked(bitmap, p.minimiser, bits) for bitmap in seen.value)
+            ids, ties = (batch.column(c).fill_null(_LAST).to_numpy() for c in ("id", "tie"))
             whole = runs(hashes, window)
-            same = mix(whole[first] ^ mix(whole[first + count - 1] + count.astype(np.uint64)))
-            same = np.where(count <= window, same, mix(np.arange(len(first), dtype=np.uint64)))
-            sent, again = _compare(same, ids, ties, place)
-            # Copies of a document that is sent get their spans from it.
-            first, count, minimiser, ids, ties, place, sent = (x[sent | again] for x in (first, count, minimiser, ids, ties, place, sent))
-            low, high = found.start[first], found.end[first + count + window - 2]
             data = found.data.tobytes()
-            packed = [data[a:b].decode() if s else None for a, b, s in zip(low.tolist(), high.tolist(), sent.tolist(), strict=True)]
-            bucket = np.where(sent, minimiser, mix(first.astype(np.uint64))).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket), pa.array(ids), pa.array(ties), pa.array(place.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(packed, pa.string())],
-                ["bucket", "id", "tie", "first", "count", "words"],
-            )
+
+            def rows(first: np.ndarray, count: np.ndarray, same: np.ndarray, bucket: np.ndarray, single: bool) -> pa.RecordBatch:
+                doc = found.text[first]
+                place = first - found.first[doc]
+                sent, again = _compare(same, ids[doc], ties[doc], place)
+                # Copies of a document that is sent get their spans from it.
+                first, count, doc, place, bucket, sent = (x[sent | again] for x in (first, count, doc, place, bucket, sent))
+                if single:
+                    # Repeated windows that follow each other become one span.
+                    new = np.r_[True, sent[1:] | sent[:-1] | (first[1:] != first[:-1] + 1) | (doc[1:] != doc[:-1])][: len(first)]
+                    cuts = np.flatnonzero(new)
+                    length = np.diff(np.r_[cuts, len(first)])
+                    first, doc, place, bucket, sent = (x[cuts] for x in (first, doc, place, bucket, sent))
+                    count, packed = np.where(sent, 0, length), pa.nulls(len(first), pa.string())
+                else:
+                    low, high = found.start[first], found.end[first + count + window - 2]
+                    packed = pa.array([data[a:b].decode() if s else None for a, b, s in zip(low.tolist(), high.tolist(), sent.tolist(), strict=True)], pa.string())
+                bucket = np.where(sent, bucket, mix(first.astype(np.uint64))).view(np.int64)
+                columns = [pa.array(x) for x in (bucket, ids[doc], ties[doc], place.astype(np.int32), count.astype(np.int32))]
+                return pa.RecordBatch.from_arrays([*columns, packed], ["bucket", "id", "tie", "first", "count", "words"])
+
+            first, count, minimiser = (x[twice & ~often] for x in p)
+            if len(first):
+                # Up to a window's length of windows, the first and the last hold all words.
+                same = mix(whole[first] ^ mix(whole[first + count - 1] + count.astype(np.uint64)))
+                same = np.where(count <= window, same, mix(np.arange(len(first), dtype=np.uint64)))
+                yield rows(first, count, same, minimiser, False)
+            first, count, _ = (x[often] for x in p)
+            if len(first):
+                first = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                yield rows(first, np.ones_like(first), whole[first], whole[first], True)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -189,12 +214,16 @@ def later(batches: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
     table = pa.Table.from_batches(batches).combine_chunks()
     ids, ties, first, count = (table[c].to_numpy() for c in ("id", "tie", "first", "count"))
     packed = table["words"].combine_chunks()
-    known = packed.is_null().to_numpy(zero_copy_only=False)
+    single = count == 0
+    known = packed.is_null().to_numpy(zero_copy_only=False) & ~single
     found = words(packed)
     whole = runs(word_hashes(found), window)
-    row = np.repeat(np.arange(len(ids)), np.where(known, 0, count))
-    step = np.arange(len(row)) - np.repeat(np.cumsum(np.where(known, 0, count)) - np.where(known, 0, count), np.where(known, 0, count))
-    value = whole[found.first[row] + step] if len(row) else whole[:0]
+    windows = np.where(known, 0, np.maximum(count, 1))
+    row = np.repeat(np.arange(len(ids)), windows)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    value = table["bucket"].to_numpy().view(np.uint64)[row]
+    spelled = ~single[row]
+    value[spelled] = whole[found.first[row[spelled]] + step[spelled]]
     at = first[row] + step
     _, again = _compare(value, ids[row], ties[row], at)
     row, at = row[again], at[again]

@@ -2,7 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from cartwright.llm import passages
 from cartwright.llm.passages import remove_repeats
 
 
@@ -64,3 +68,32 @@ def test_copies_of_a_row_in_one_partition_are_one_document(spark):
     rows = [(3, passage), (3, passage), (None, other), (None, other), (5, passage)]
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert sorted((r.doc_id or 0, r.n_removed, r.text) for r in got) == [(0, 0, other), (0, 0, other), (3, 0, passage), (3, 0, passage), (5, 30, "")]
+
+
+def test_windows_of_a_common_line_spread_over_buckets(spark, monkeypatch):
+    # A line of eight words between words that differ in every text.
+    line = " ".join(f"line{i}" for i in range(8))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(15)), line, *(f"b{i}x{k}" for k in range(15))])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "id long, text string").withColumn("tie", F.xxhash64("text")).repartition(4)
+    sizes = spark.sparkContext.accumulator(0)
+    later = passages.later
+
+    def counted(batches, window):
+        sizes.add(max(Counter(x for b in batches for x in b.column("bucket").to_pylist()).values()) > 100)
+        return later(batches, window)
+
+    monkeypatch.setattr(passages, "later", counted)
+    assert passages.repeated_spans(docs, "text", common=50).count() == 0
+    assert sizes.value == 0
+    # As one group, they all meet in one bucket.
+    assert passages.repeated_spans(docs, "text", common=1000).count() == 0
+    assert sizes.value > 0
+
+
+def test_common_minimisers_equal_dictionary_of_windows(spark):
+    rows = corpus(2)
+    docs = spark.createDataFrame(rows, "id long, text string").withColumn("tie", F.xxhash64("text")).repartition(3)
+    found = {}
+    for r in passages.repeated_spans(docs, "text", common=3).collect():
+        found.setdefault(r.id, set()).update(range(r.first, r.last))
+    assert {i: len(gone) for i, gone in found.items()} == {i: n for i, (_, n) in brute(rows, 20).items() if n}
