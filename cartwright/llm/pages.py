@@ -3,7 +3,8 @@
 The elements of every page are hashed with their text, and the hashes counted per
 host. A subtree that recurs on many different pages of its host is template and
 goes. What HTML itself marks as no content goes too: scripts, styles,
-navigation, forms, asides, and elements named as adverts, notices or reader comments. If a page marks its article,
+navigation, forms, asides, and elements named as adverts, notices or reader comments, unless they
+hold most of the article, or of the page if it marks none. If a page marks its article,
 only that counts as text, and the article itself, its headings and paragraphs are never
 taken for template, so that an article published on many pages stays.
 """
@@ -14,9 +15,9 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +40,17 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NO_CONTENT = frozenset("nav footer aside form button select dialog menu object audio video canvas head".split())
+NO_CONTENT = frozenset("button select object audio video canvas head".split())
+#: Elements beside the content, though some sites put the whole page into one.
+ASIDE = frozenset("nav footer aside form dialog menu".split())
+#: Never judged by name: the ids of headings are made from their words.
+UNNAMED = frozenset("body html article main h1 h2 h3 h4 h5 h6".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr figcaption body html main article".split())
-#: Words in the class, id or role of elements that hold no article text.
+#: Classes, ids and roles of elements that hold no article text.
 NO_CONTENT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsored banner promo cookie cookies consent notice alert popup modal newsletter subscribe "
     "sidebar nav navigation navbar menu breadcrumb breadcrumbs footer complementary contentinfo search share sharing social related "
-    "comment comments respond replies disqus".split()
+    "comment comments respond replies disqus disqus_thread comments-area comment-list".split()
 )
 
 
@@ -69,32 +74,54 @@ def read_page(source: str) -> Page:
     """
     blocks: list[str] = []
     in_article: list[bool] = []
-    subtrees: list[tuple[Element, bool]] = []
-    # Open elements: name, first block, whether their text is left out.
-    stack: list[tuple[str, int, bool]] = []
+    # Characters outside links up to each block.
+    prose = [0]
+    subtrees: list[tuple[str, int, int, bool]] = []
+    # First and last block of what stands aside, and of outermost articles, with whether these are in such an element.
+    asides: list[tuple[int, int]] = []
+    articles: list[tuple[bool, int, int]] = []
+    # Open elements: name, first block, whether their text is left out, whether they stand aside.
+    stack: list[tuple[str, int, bool, bool]] = []
     line: list[str] = []
-    hidden = article = 0
+    hidden = aside = article = plain = 0
+    link = False
+
+    def add(text: str) -> None:
+        nonlocal plain
+        line.append(text)
+        if not link:
+            plain += len(text.strip())
 
     def flush() -> None:
+        nonlocal plain
         if line:
             text = " ".join(html.unescape("".join(line)).split())
             if text:
                 blocks.append(text)
                 in_article.append(article > 0)
+                prose.append(prose[-1] + plain)
             line.clear()
+        plain = 0
 
     def close() -> None:
-        nonlocal hidden, article
-        name, first, left_out = stack.pop()
+        nonlocal hidden, aside, article
+        name, first, left_out, beside = stack.pop()
         hidden -= left_out
+        aside -= beside
         article -= name == "article"
-        if name not in PROSE and first < len(blocks):
-            subtrees.append((Element(hash_text(name, blocks[first:]), first, len(blocks)), article > 0))
+        if first == len(blocks):
+            return
+        if beside:
+            asides.append((first, len(blocks)))
+        if name == "article" and not article:
+            articles.append((aside == 0, first, len(blocks)))
+        if name not in PROSE:
+            subtrees.append((name, first, len(blocks), article > 0))
 
     at = 0
     for tag in _MARKUP.finditer(source):
         if not hidden and tag.start() > at:
-            line.append(source[at : tag.start()])
+            add(source[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
@@ -102,6 +129,8 @@ def read_page(source: str) -> Page:
         if name in INLINE:
             if name == "br" and not hidden:
                 line.append(" ")
+            elif name == "a":
+                link = not tag[2] and "href" in tag[4].lower()
             continue
         flush()
         if tag[2]:
@@ -114,22 +143,33 @@ def read_page(source: str) -> Page:
             close()
         if name in VOID:
             continue
-        words = {w for names in _NAMES.findall(tag[4]) for w in re.split(r"[^a-z0-9]+", "".join(names).lower())}
-        left_out = name in NO_CONTENT or (name == "header" and not article) or (name not in ("body", "html", "article", "main") and not words.isdisjoint(NO_CONTENT_NAMES))
-        stack.append((name, len(blocks), left_out))
-        hidden += left_out
+        names = {w for found in _NAMES.findall(tag[4]) for w in "".join(found).lower().split()}
+        beside = name in ASIDE or (name == "header" and not article) or (name not in UNNAMED and not names.isdisjoint(NO_CONTENT_NAMES))
+        stack.append((name, len(blocks), name in NO_CONTENT, beside))
+        hidden += name in NO_CONTENT
+        aside += beside
         article += name == "article"
     if not hidden:
-        line.append(source[at:])
+        add(source[at:])
     flush()
     while stack:
         close()
-    if not any(in_article):
-        return Page(blocks, [e for e, _ in subtrees])
-    # Only the article counts; its blocks get new numbers.
-    place = np.cumsum([0, *in_article]).tolist()
-    inside = [Element(e.digest, place[e.first], place[e.last]) for e, inner in subtrees if inner]
-    return Page([b for b, inner in zip(blocks, in_article, strict=True) if inner], inside)
+
+    # What holds most of the main article, or of a page without one, does not stand aside.
+    low, high = max(((free, prose[b] - prose[a], a, b) for free, a, b in articles if prose[b] > prose[a]), default=(0, 0, 0, len(blocks)))[2:]
+    stays = [True] * len(blocks)
+    for first, last in asides:
+        held = prose[max(low, min(last, high))] - prose[min(high, max(first, low))]
+        if 2 * held <= prose[high] - prose[low]:
+            stays[first:last] = [False] * (last - first)
+    # If there is an article, only that counts.
+    marked = any(a and b for a, b in zip(in_article, stays, strict=True))
+    if marked:
+        stays = [a and b for a, b in zip(in_article, stays, strict=True)]
+    place = [0, *accumulate(stays)]
+    blocks = [b for b, stay in zip(blocks, stays, strict=True) if stay]
+    spans = [(name, place[a], place[b]) for name, a, b, inner in subtrees if (inner or not marked) and place[a] < place[b]]
+    return Page(blocks, [Element(hash_text(name, blocks[a:b]), a, b) for name, a, b in spans])
 
 
 def hash_text(name: str, blocks: list[str]) -> int:

@@ -31,3 +31,20 @@ def test_an_article_on_many_pages_stays(spark):
     rows = [(f"https://a.example/{i}", f"<nav>{i}</nav><article><h1>Same</h1><p>Words</p></article>") for i in range(20)]
     got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
     assert {r.text for r in got} == {"Same\nWords"}
+
+
+def test_elements_around_the_content_stay():
+    text = "<p>One two three four</p><p>Five six seven</p>"
+    for page in (
+        f'<div class="layout has-sidebar"><article>{text}</article></div>',
+        f'<div class="sidebar"><article>{text}</article><nav>Home</nav></div>',
+        f'<form action="/"><div class="menu"><a href="/">Home and away</a></div><div>{text}</div><select><option>1</select></form>',
+        f'<article><div class="content related">{text}</div><div class="share">Share</div></article>',
+        f'<article>{text}</article><section id="comments"><article>A comment that is longer than the whole article by far, and more</article></section>',
+    ):
+        assert read_page(page).blocks == ["One two three four", "Five six seven"], page
+
+
+def test_names_count_as_a_whole():
+    page = '<article><p>One<h2 id="Social_impact">Two</h2><section id="related-work"><p>Three</section><h2 id="search">Four</h2><p>Five<div class="x related">Six</div></article>'
+    assert read_page(page).blocks == ["One", "Two", "Three", "Four", "Five"]
