@@ -1,6 +1,7 @@
 """Document fingerprints as homomorphic multiset hashes.
 
-A text is cut into paragraphs, and long paragraphs after each sentence. Every
+A text is cut into paragraphs, and these after each sentence. Pieces that are still long
+are cut after words chosen by their hash, so that an edit changes only the pieces near it. Every
 piece is hashed to a wide vector of zeros and ones; the fingerprint is the sum of
 these vectors, each lane modulo 2**20, and the number of pieces. So the order of the
 pieces does not matter, texts with the same pieces have the same fingerprint, and
@@ -20,6 +21,11 @@ from pyspark.sql import functions as F
 
 #: Zero-width cuts, so that the pieces together are the whole text.
 PIECE_ENDS = r"(?<=\n)|(?<=[.!?|] )"
+#: Pieces of more characters are cut after one word in ``EVERY``, on average.
+LONG = 200
+EVERY = 8
+#: Scripts without spaces are taken by character.
+WORD_ENDS = r"(?<=\s)|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 LANE_BITS = 20
 _SLOT = LANE_BITS + 1  # a spare bit, so that a sum never runs into the next lane
@@ -29,9 +35,17 @@ _LANE = (1 << LANE_BITS) - 1
 _LANES = _LANE * _ONES
 
 
+def _shorter(piece: Column) -> Column:
+    """Parts of a long piece. A line feed marks the cuts, as a piece has none but at its end."""
+    marked = F.transform(F.split(piece, WORD_ENDS), lambda word: F.when(F.pmod(F.xxhash64(word), F.lit(EVERY)) == 0, F.concat(word, F.lit("\n"))).otherwise(word))
+    return F.split(F.array_join(marked, ""), r"(?<=\n)(?=[^\n])")
+
+
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text: 21 numbers of three lanes each, then the number of pieces."""
-    pieces = F.filter(F.split(F.coalesce(text, F.lit("")), PIECE_ENDS), lambda piece: piece != "")
+    pieces = F.split(F.coalesce(text, F.lit("")), PIECE_ENDS)
+    pieces = F.flatten(F.transform(pieces, lambda piece: F.when(F.length(piece) > LONG, _shorter(piece)).otherwise(F.array(piece))))
+    pieces = F.filter(pieces, lambda piece: piece != "")
     zero = F.struct(*[F.lit(0).cast("long").alias(f"v{i}") for i in range(_COUNTS)])
 
     def add(total: Column, piece: Column) -> Column:

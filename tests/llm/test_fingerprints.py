@@ -16,3 +16,14 @@ def test_order_edits_and_likeness(spark):
     assert row.a == row.turned == row.back != row.c
     assert row.same == row.empty == 1
     assert 0 <= row.other < row.longer < 1
+
+
+def test_edits_of_texts_without_sentences(spark):
+    # Made-up texts of one line without a full stop; the last third is replaced.
+    plain = [" ".join(f"{c}{i * i % 997}" for i in range(300)) for c in "ab"]
+    han = ["".join(chr(0x4E00 + i * i * k % 5003) for i in range(900)) for k in (7, 11)]
+    rows = [(a, a[: len(a) * 2 // 3] + b[: len(b) // 3], b) for a, b in (plain, han)]
+    df = spark.createDataFrame(rows, "a string, edited string, b string")
+    a, edited, b = (fingerprint(F.col(c)) for c in ("a", "edited", "b"))
+    for row in df.select(likeness(a, edited).alias("near"), likeness(a, b).alias("other")).collect():
+        assert row.near > 0.4 > row.other
