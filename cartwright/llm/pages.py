@@ -5,8 +5,8 @@ host. A subtree that recurs on many different pages of its host is template and
 goes. What HTML itself marks as no content goes too: scripts, styles,
 navigation, forms, asides, and elements named as adverts, notices or reader comments, unless they
 hold most of the article, or of the page if it marks none. If a page marks its article,
-only that counts as text, and the article itself, its headings and paragraphs are never
-taken for template, so that an article published on many pages stays.
+only that counts as text. In articles, paragraphs and list items can be template too; what is in an article is
+counted once for each different article, so that one published on many pages stays.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NO_CONTENT = frozenset("button select object audio video canvas head".split())
 #: Elements beside the content, though some sites put the whole page into one.
 ASIDE = frozenset("nav footer aside form dialog menu".split())
+#: In an article, these can be template too.
+LINES = frozenset("p li dt dd td tr blockquote pre figcaption".split())
 #: Never judged by name: the ids of headings are made from their words.
 UNNAMED = frozenset("body html article main h1 h2 h3 h4 h5 h6".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr figcaption body html main article".split())
@@ -55,11 +57,12 @@ NO_CONTENT_NAMES = frozenset(
 
 
 class Element(NamedTuple):
-    """A subtree: its hash, and the blocks of text in it."""
+    """A subtree: its hash, the blocks of text in it, and a hash of the article (or else the page) around it."""
 
     digest: int
     first: int
     last: int
+    whole: int
 
 
 class Page(NamedTuple):
@@ -115,7 +118,7 @@ def read_page(source: str) -> Page:
             asides.append((first, len(blocks)))
         if name == "article" and not article:
             articles.append((aside == 0, first, len(blocks)))
-        if name not in PROSE:
+        if name not in PROSE or (article and name in LINES):
             subtrees.append((name, first, len(blocks), article > 0))
 
     at = 0
@@ -168,8 +171,12 @@ def read_page(source: str) -> Page:
         stays = [a and b for a, b in zip(in_article, stays, strict=True)]
     place = [0, *accumulate(stays)]
     blocks = [b for b, stay in zip(blocks, stays, strict=True) if stay]
+    whole = [hash_text("", blocks)] * len(blocks)
+    for _, a, b in articles:
+        a, b = place[a], place[b]
+        whole[a:b] = [hash_text("", blocks[a:b])] * (b - a)
     spans = [(name, place[a], place[b]) for name, a, b, inner in subtrees if (inner or not marked) and place[a] < place[b]]
-    return Page(blocks, [Element(hash_text(name, blocks[a:b]), a, b) for name, a, b in spans])
+    return Page(blocks, [Element(hash_text(name, blocks[a:b]), a, b, whole[a]) for name, a, b in spans])
 
 
 def hash_text(name: str, blocks: list[str]) -> int:
@@ -185,7 +192,7 @@ def host(url: Column) -> Column:
 def site_templates(pages: DataFrame, source: str = "html") -> DataFrame:
     """Hashes of the subtrees that recur on each host: site, digests (array of long).
 
-    Pages with the same text count once, however often they are there.
+    Pages and articles with the same text count once, however often they are there.
     """
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,10 +200,10 @@ def site_templates(pages: DataFrame, source: str = "html") -> DataFrame:
             sites, texts, digests = [], [], []
             for site, text in zip(batch.column("_site").to_pylist(), batch.column(source).to_pylist(), strict=True):
                 page = read_page(text or "")
-                found = {e.digest for e in page.subtrees}
+                found = {(e.whole, e.digest) for e in page.subtrees}
                 sites += [site] * (len(found) + 1)
-                texts += [hash_text("", page.blocks)] * (len(found) + 1)
-                digests += [None, *found]  # NULL counts the page itself
+                texts += [hash_text("", page.blocks), *(whole for whole, _ in found)]
+                digests += [None, *(digest for _, digest in found)]  # NULL counts the page itself
             yield pa.RecordBatch.from_arrays([pa.array(sites, pa.string()), pa.array(texts, pa.int64()), pa.array(digests, pa.int64())], ["site", "page", "digest"])
 
     found = pages.select("_site", source).mapInArrow(subtrees, "site string, page long, digest long").distinct()

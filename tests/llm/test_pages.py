@@ -48,3 +48,10 @@ def test_elements_around_the_content_stay():
 def test_names_count_as_a_whole():
     page = '<article><p>One<h2 id="Social_impact">Two</h2><section id="related-work"><p>Three</section><h2 id="search">Four</h2><p>Five<div class="x related">Six</div></article>'
     assert read_page(page).blocks == ["One", "Two", "Three", "Four", "Five"]
+
+
+def test_recurring_paragraphs_of_articles_go(spark):
+    again = "<article><h2>Again</h2><p>Published on every page</p></article>"
+    rows = [(i, f"https://a.example/{i}", f"<article><p>Text {i}</p><ul><li>Point {i}</li><li>Write to us</li></ul><p>Read more here</p></article>{again}") for i in range(30)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Text {i}\nPoint {i}\nAgain\nPublished on every page" for i in range(30)}
