@@ -58,6 +58,9 @@ PRODUCT_PAYLOAD_SCHEMA = _struct(
     stock=_struct(qty_on_hand=_S, reorder_lvl=_S, warehouse=_S),
 )
 
+# Enough to tell objects from other payloads.
+ANY_OBJECT = _struct(event_id=_S)
+
 # Strict JSON: no single quotes, no NaN or Infinity literals.
 JSON_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT,
@@ -77,10 +80,12 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 def is_single_value(data: Column) -> Column:
     """Whether the text is one JSON value with nothing behind it.
 
-    The object parser stops at the closing brace. Inside an array, anything that follows makes the array
-    invalid or changes its length; the added element shows a text that closes the array itself.
+    The object parser stops at the closing brace. So the text is put into an array with its own hash behind it. If
+    the text holds more than one value, or closes the array itself, the second element is another.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), data, F.lit(",0]"))) == 2, F.lit(False))
+    mark = F.xxhash64(data).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), data, F.lit(","), mark, F.lit("]")), "$[1]")
+    return F.coalesce(second == mark, F.lit(False))
 
 
 def reject_reason(data: Column, flagged: Column) -> Column:

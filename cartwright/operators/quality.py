@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from cartwright.functions.dates import ntz_literal
 from cartwright.sources.io import broadcast_if_small
 
-# Parent keys of a relationship check are broadcast below this many rows.
-PARENT_BROADCAST_MAX_ROWS = 2_000_000
-
 # Accepted values of the staged order lines.
 ACCEPTED_EVENT_TYPES = ["order_placed", "order_cancelled", "add_to_cart", "checkout", "page_view"]
 ACCEPTED_PAYMENT_STATUSES = ["success", "failed", "pending"]
@@ -60,7 +57,7 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` matches no ``field`` of the parent."""
     keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    keys = broadcast_if_small(keys, PARENT_BROADCAST_MAX_ROWS)
+    keys = broadcast_if_small(keys)
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 

@@ -266,11 +266,6 @@ def low_stock_products(products: DataFrame, fct: DataFrame, as_of: dt.date, days
     )
 
 
-# Price-history versions are broadcast to the order lines below this many rows;
-# beyond it the join shuffles on product id and AQE splits hot products.
-VERSIONS_BROADCAST_MAX_ROWS = 2_000_000
-
-
 def sales_at_snapshot_price(enriched: DataFrame, history: DataFrame) -> DataFrame:
     """Each placed line's unit price against the product's list price valid at its load time.
 
@@ -281,8 +276,7 @@ def sales_at_snapshot_price(enriched: DataFrame, history: DataFrame) -> DataFram
     versions = broadcast_if_small(
         history.where(F.col("product_id").isNotNull()).select(
             F.col("product_id").alias("_pid"), "list_price", "valid_from", "valid_to"
-        ),
-        VERSIONS_BROADCAST_MAX_ROWS,
+        )
     )
     cond = (
         (lines["product_id"] == versions["_pid"])
@@ -426,10 +420,6 @@ def approx_top_products(fct: DataFrame, k: int = 20) -> DataFrame:
     return units.orderBy(F.col("approx_units").desc(), F.col("product_id").asc()).limit(k)
 
 
-# Customers per cohort are broadcast to the order lines below this many rows.
-COHORT_BROADCAST_MAX_ROWS = 2_000_000
-
-
 def customer_cohort_retention(fct: DataFrame) -> DataFrame:
     """Monthly cohort retention of customers with successful orders.
 
@@ -444,7 +434,7 @@ def customer_cohort_retention(fct: DataFrame) -> DataFrame:
     )
     per_customer_month = lines.distinct()
     first = per_customer_month.groupBy("customer_id").agg(F.min("_month").alias("cohort_month"))
-    first = broadcast_if_small(first, COHORT_BROADCAST_MAX_ROWS)
+    first = broadcast_if_small(first)
     active = per_customer_month.join(first, "customer_id").withColumn(
         "months_since_first", F.months_between("_month", "cohort_month").cast("int")
     )

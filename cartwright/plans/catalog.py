@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import ntz_literal
 from cartwright.operators.payload import split_rejects
-from cartwright.plans import analysis, checks, marts, reports, runs, staging
+from cartwright.plans import analysis, checks, corrections, daily, marts, reports, runs, staging
 from cartwright.plans.warehouse import RetailWarehouse, warehouse_for
 from cartwright.sources.io import publish_view
+from cartwright.sources.store import TableStore
 
 # Reporting parameters of the daily build.
 AS_OF = dt.date(2026, 7, 1)
@@ -31,6 +32,12 @@ FIRST_ORDER_RUN = dt.datetime(2025, 2, 1)
 SECOND_MARGIN_RUN = dt.datetime(2025, 4, 1)
 # First run of the monthly product-price history.
 FIRST_PRODUCT_RUN = dt.datetime(2025, 1, 1)
+# The first of two daily builds sees what was loaded before this time.
+FIRST_BUILD = dt.datetime(2025, 4, 1)
+# Order dates that are loaded into the fact table once more.
+BACKFILL_DATES = (dt.date(2025, 7, 1), dt.date(2025, 12, 31))
+# Source and load times (the end excluded) of deliveries that are withdrawn.
+BAD_LOAD = ("partner_api", dt.datetime(2025, 10, 1), dt.datetime(2025, 11, 1))
 
 
 def _wh(spark: SparkSession, source_dir: str) -> RetailWarehouse:
@@ -77,13 +84,11 @@ def seed_lookups_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_order_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine table of order deliveries that are not JSON objects."""
-    wh = _wh(spark, source_dir)
-    return wh._stored("raw_order_rejects", lambda: staging.order_rejects(wh.raw_orders()))
+    return _wh(spark, source_dir).order_rejects()
 
 
 def raw_product_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return wh._stored("raw_product_rejects", lambda: staging.product_rejects(wh.raw_products()))
+    return _wh(spark, source_dir).product_rejects()
 
 
 def raw_orders_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,11 +149,11 @@ def int_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_customers()
+    return _wh(spark, source_dir).published("dim_customers")
 
 
 def fct_orders_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_view(_wh(spark, source_dir).fct_orders(), "fct_orders")
+    return _wh(spark, source_dir).published("fct_orders")
 
 
 def fct_orders_with_margin(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -468,11 +473,50 @@ def sales_at_snapshot_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+# ---------------------------------------------------------------- builds and corrections of stored tables
+
+
+def _new_store(wh: RetailWarehouse) -> TableStore:
+    return TableStore(wh.spark, wh.ws.path("store"))
+
+
 def daily_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole daily build; one row per step with its status."""
-    from cartwright.plans import daily
+    """The whole daily build into an empty store; one row per step with its status."""
+    wh = _wh(spark, source_dir)
+    return daily.daily_build(wh, _new_store(wh), FRESHNESS_NOW)
+
 
-    return daily.daily_build(_wh(spark, source_dir), AS_OF, FRESHNESS_NOW, FIRST_ORDER_RUN, FIRST_PRODUCT_RUN)
+def daily_build_second_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every table after a first daily build and after one on a later day. No check holds a table back."""
+    wh = _wh(spark, source_dir)
+    store, sizes = _new_store(wh), []
+    for run_time, visible in ((FIRST_BUILD, FIRST_BUILD), (FRESHNESS_NOW, None)):
+        landed = RetailWarehouse(spark, source_dir, AS_OF, workspace=wh.ws, loaded_before=visible)
+        daily.daily_build(landed, store, run_time, blocking=False)
+        sizes.append(daily.table_sizes(store))
+    return spark.createDataFrame([(t, sizes[0][t], sizes[1][t]) for t in daily.BUILT], "table_name string, first_rows long, second_rows long")
+
+
+def fct_orders_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table of the monthly runs after half a year of order dates was loaded anew from staging."""
+    wh = _wh(spark, source_dir)
+    store = _new_store(wh)
+    store.publish(store.write("fct_orders", fct_orders_monthly_runs(spark, source_dir), by="order_date"))
+    staged = stg_orders_monthly_runs(spark, source_dir)
+    lines = marts.fct_orders(marts.enrich_orders(staged, wh.stg_products()), wh.channels())
+    store.publish(corrections.reload_dates(store, wh.ws, lines, *BACKFILL_DATES))
+    return store.table("fct_orders")
+
+
+def bad_load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table after a month's deliveries of one source were withdrawn."""
+    wh = _wh(spark, source_dir)
+    store = _new_store(wh)
+    store.publish(*[store.write(t.__name__, t(), by="order_date") for t in (wh.stg_orders, wh.fct_orders)])
+    source, first, end = BAD_LOAD
+    faulty = (F.col("_source") == source) & (F.col("_loaded_at") >= ntz_literal(first)) & (F.col("_loaded_at") < ntz_literal(end))
+    store.publish(*corrections.withdraw_load(store, wh.ws, wh.raw_orders(), faulty, wh.stg_products(), wh.channels(), wh.env))
+    return store.table("fct_orders")
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:

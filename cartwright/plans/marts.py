@@ -65,11 +65,6 @@ FCT_COLUMNS = [
 SEGMENT_BANDS = [(10, "Platinum"), (5, "Gold"), (2, "Silver")]
 DEFAULT_SEGMENT = "Bronze"
 
-# Products are broadcast to the order lines only below this many rows;
-# beyond it the join shuffles and AQE splits skewed product keys.
-PRODUCT_BROADCAST_MAX_ROWS = 2_000_000
-
-
 
 def is_success() -> Column:
     """A line whose payment succeeded."""
@@ -82,7 +77,7 @@ def enrich_orders(stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
     A left join: lines of unknown or NULL products keep NULL attributes.
     """
     placed = stg_orders.where(F.col("event_type") == "order_placed").select(*STG_ORDERS_COLUMNS)
-    products = broadcast_if_small(stg_products.select("product_id", *PRODUCT_ATTRIBUTES), PRODUCT_BROADCAST_MAX_ROWS)
+    products = broadcast_if_small(stg_products.select("product_id", *PRODUCT_ATTRIBUTES))
     joined = placed.join(products, "product_id", "left")
     return joined.select(
         *STG_ORDERS_COLUMNS,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartwright import functions as cf
 from cartwright.operators.dedup import latest_per_key
 from cartwright.operators.payload import (
+    ANY_OBJECT,
     ORDER_PAYLOAD_SCHEMA,
     PRODUCT_PAYLOAD_SCHEMA,
     parse_item,
@@ -93,7 +94,7 @@ def parse_orders(raw: DataFrame) -> DataFrame:
 
 def order_rejects(raw: DataFrame) -> DataFrame:
     """Deliveries whose payload is NULL, not JSON, or JSON that is not an object."""
-    _, rejects = split_rejects(parse_orders(raw))
+    _, rejects = split_rejects(parse_payload(raw, ANY_OBJECT))
     return rejects.select("data", "_loaded_at", "_source", "reason")
 
 
@@ -271,8 +272,8 @@ def parse_products(raw: DataFrame) -> DataFrame:
 
 
 def product_rejects(raw: DataFrame) -> DataFrame:
-    _, rejects = split_rejects(parse_products(raw))
-    return rejects.select("data", "_loaded_at", F.col("_outer_product_id").alias("product_id"), "reason")
+    _, rejects = split_rejects(parse_payload(raw, ANY_OBJECT))
+    return rejects.select("data", "_loaded_at", "product_id", "reason")
 
 
 def clean_products(latest: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.plans import marts, staging
+from cartwright.plans import checks, marts, runs, staging
 from cartwright.sources.io import (
     CHANNEL_SCHEMA,
     COUNTRY_SCHEMA,
     RAW_ORDERS_SCHEMA,
     RAW_PRODUCTS_SCHEMA,
     load_seed,
+    publish_view,
     read_raw,
 )
 from cartwright.sources.workspace import Workspace
@@ -36,11 +37,13 @@ class RetailWarehouse:
     """Tables of one landing folder, each computed once and stored."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, env: str = "dev",
-                 workspace: Workspace | None = None):
+                 workspace: Workspace | None = None, loaded_before: dt.datetime | None = None):
+        """With ``loaded_before``, later deliveries of orders and products aren't there yet."""
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.as_of = as_of
         self.env = env
+        self.loaded_before = loaded_before
         self.ws = workspace or Workspace(spark)
         self._tables: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
@@ -51,10 +54,13 @@ class RetailWarehouse:
         return f"{self.source_dir}/{name}.parquet"
 
     def raw_orders(self) -> DataFrame:
-        return read_raw(self.spark, self.source_path("raw_orders"), RAW_ORDERS_SCHEMA)
+        return self._visible(read_raw(self.spark, self.source_path("raw_orders"), RAW_ORDERS_SCHEMA))
 
     def raw_products(self) -> DataFrame:
-        return read_raw(self.spark, self.source_path("raw_products"), RAW_PRODUCTS_SCHEMA)
+        return self._visible(read_raw(self.spark, self.source_path("raw_products"), RAW_PRODUCTS_SCHEMA))
+
+    def _visible(self, raw: DataFrame) -> DataFrame:
+        return runs.visible_before(raw, self.loaded_before) if self.loaded_before else raw
 
     def channels(self) -> DataFrame:
         return load_seed(self.spark, self.source_path("channel_mapping"), CHANNEL_SCHEMA)
@@ -78,10 +84,20 @@ class RetailWarehouse:
                 self._tables[key] = build()
             return self._tables[key]
 
+    def order_rejects(self) -> DataFrame:
+        return self._stored("raw_order_rejects", lambda: staging.order_rejects(self.raw_orders()))
+
+    def product_rejects(self) -> DataFrame:
+        return self._stored("raw_product_rejects", lambda: staging.product_rejects(self.raw_products()))
+
     def stg_orders(self) -> DataFrame:
+        """The staged order lines. Deliveries that can't be staged are written to quarantine first."""
+        self.order_rejects()
         return self._stored("stg_orders", lambda: staging.stage_orders(self.raw_orders(), self.env))
 
     def stg_products(self) -> DataFrame:
+        """The staged products; unreadable records go to quarantine first."""
+        self.product_rejects()
         return self._stored("stg_products", lambda: staging.stage_products(self.raw_products()))
 
     def int_orders_enriched(self) -> DataFrame:
@@ -101,6 +117,17 @@ class RetailWarehouse:
     def dim_customers(self) -> DataFrame:
         return self._stored("dim_customers", lambda: marts.dim_customers(self.int_customer_summary(), self.countries()))
 
+    def published(self, name: str) -> DataFrame:
+        """The fact table (``fct_orders``) or the customers (``dim_customers``), as a view for SQL if their checks pass.
+
+        A table that fails a check is returned, but its view isn't replaced.
+        """
+        table, check = {"fct_orders": (self.fct_orders, checks.fact_checks), "dim_customers": (self.dim_customers, checks.dimension_checks)}[name]
+        rows = table()
+        if self.cached(f"{name} passes", lambda: not check(rows).where("status = 'fail'").count()):
+            publish_view(rows, name)
+        return rows
+
 
 _WAREHOUSES: dict[tuple[str, str], tuple[tuple, RetailWarehouse]] = {}
 _GUARD = threading.Lock()

@@ -46,8 +46,8 @@ COUNTRY_SCHEMA = T.StructType(
     ]
 )
 
-# Lookups larger than this are joined with a shuffle instead of a broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+# Sides of joins that take more than this as Parquet are joined with a shuffle instead of a broadcast.
+BROADCAST_MAX_MB = 32
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -76,14 +76,14 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return read_table(spark, path, schema)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_mb: int = BROADCAST_MAX_MB) -> DataFrame:
+    """Mark ``df`` for broadcast only when the files it is read from bound it to ``max_mb`` MB.
 
-    The check reads at most ``max_rows + 1`` rows; a larger side is returned
-    unmarked, so the join falls back to a shuffle join that AQE can split.
+    The size is the optimizer's, taken from file sizes and the columns read, so nothing runs for it. A larger side
+    is returned unmarked, and the join falls back to a shuffle join that AQE can split.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= max_mb << 20 else df
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -95,10 +95,11 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], partitions: int |
     """Write ``df`` range-partitioned and sorted by ``cols``.
 
     Each output file then covers a narrow range of ``cols``, so Parquet
-    min/max statistics let date filters skip whole files and row groups.
+    min/max statistics let date filters skip whole files and row groups. Without
+    ``partitions`` Spark sizes the files by the data.
     """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -33,6 +33,12 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder in whatever file system holds it. Callers pass only folders that they wrote themselves."""
+    jvm = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm, True)
+
+
 class Workspace:
     """A run folder under the shared root, handing out fresh table paths."""
 
@@ -55,8 +61,8 @@ class Workspace:
         """
         p = self.path(name)
         if cluster_by:
-            n = max(1, self.spark.sparkContext.defaultParallelism)
-            df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by).write.parquet(p)
+            # Without a number of its own, Spark sizes the files by the data.
+            df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by).write.parquet(p)
         else:
             df.write.parquet(p)
         # The schema is known, so reading back needs no pass over the file footers.

@@ -1,32 +1,88 @@
-"""The daily build over the odd test tables: checks run per table and failures skip dependants."""
+"""The daily build: what it publishes and holds back, and a second day on the same store."""
 
 from __future__ import annotations
 
-from cartwright.plans import catalog
+import datetime as dt
+from collections import Counter
 
+from pyspark.sql import functions as F
 
-def test_daily_build_steps(spark, data_dir):
-    steps = {r["name"]: r for r in catalog.daily_build(spark, f"{data_dir}/odd").collect()}
-    assert steps["stg_orders"]["status"] == "built" and steps["stg_orders"]["rows"] > 0
-    checks = [r for n, r in steps.items() if r["kind"] == "check" and "." in n]
-    assert len([c for c in checks if c["name"].startswith("stg_orders.")]) == 14
-    assert len([c for c in checks if c["name"].startswith("stg_products.")]) == 4
-    failed_staging = any(c["status"] == "fail" for c in checks if c["name"].startswith("stg_"))
-    if failed_staging:
-        assert steps["fct_orders"]["status"] == "skipped"
-        assert steps["monthly_revenue_summary"]["status"] == "skipped"
-    assert steps["customer_tier_snapshot"]["status"] == "built"
-    assert steps["product_price_snapshot"]["status"] == "built"
-    assert [r["step"] for r in sorted(steps.values(), key=lambda r: r["step"])] == list(range(1, len(steps) + 1))
+from cartwright.plans import catalog, daily
+from cartwright.plans.warehouse import RetailWarehouse
+from cartwright.sources.store import TableStore
+
+from tests import brute
+from tests.test_staging_brute import _norm
+
+NOW = dt.datetime(2026, 8, 31)
+
+
+def _copy(spark, source, target, change=lambda name, df: df):
+    for name in ("raw_orders", "raw_products", "channel_mapping", "country_config"):
+        change(name, spark.read.parquet(f"{source}/{name}.parquet")).write.parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
+def test_every_table_is_published(spark, data_dir):
+    steps = catalog.daily_build(spark, f"{data_dir}/sf0.001").orderBy("step").collect()
+    assert [r.step for r in steps] == list(range(1, len(steps) + 1))
+    tables = {r.name: r for r in steps if r.kind == "table"}
+    assert all(tables[name].status == "published" and tables[name].rows > 0 for name in daily.BUILT)
+    checks = Counter(r.name.split(".")[0] for r in steps if r.kind == "check")
+    assert checks == {"raw_orders": 1, "stg_orders": 15, "stg_products": 5, "fct_orders": 2, "dim_customers": 2}
+
+
+def test_a_faulty_load_is_held_back(spark, data_dir, tmp_path):
+    good = _copy(spark, f"{data_dir}/sf0.001", tmp_path / "good")
+
+    # Made up: a feed that names products nobody knows.
+    def unknown(name, df):
+        return df.withColumn("data", F.regexp_replace("data", '"product_id": *"', '"product_id": "gone-')) if name == "raw_orders" else df
+
+    bad = _copy(spark, f"{data_dir}/sf0.001", tmp_path / "bad", unknown)
+    store = TableStore(spark, f"{tmp_path}/store")
+    early = dt.datetime(2026, 1, 1)
+    daily.daily_build(RetailWarehouse(spark, good, loaded_before=early), store, early)
+    before = daily.table_sizes(store)
+    steps = {r.name: r for r in daily.daily_build(RetailWarehouse(spark, bad), store, NOW).collect()}
+    assert steps["stg_orders.relationship_product_id"].status == "fail"
+    assert steps["stg_orders"].status == "held back"
+    held = ["fct_orders", "dim_customers", "monthly_revenue_summary", "channel_performance_summary", "product_performance", "category_revenue_pivot"]
+    assert all(steps[name].status == "skipped" for name in held)
+    assert steps["stg_products"].status == steps["customer_tier_snapshot"].status == "published"
+    after = daily.table_sizes(store)
+    assert all(after[name] == before[name] for name in ["stg_orders", *held])
+
+
+def test_second_day(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    rows = [tuple(r) for r in RetailWarehouse(spark, folder).raw_orders().collect()]
+    products = [tuple(r) for r in RetailWarehouse(spark, folder).raw_products().collect()]
+    days = [catalog.FIRST_BUILD, NOW]
+    for day in days:
+        # Each build is a session of its own, which finds the tables of the one before.
+        daily.daily_build(RetailWarehouse(spark, folder, loaded_before=day), TableStore(spark, f"{tmp_path}/store"), day, blocking=False)
+    store = TableStore(spark, f"{tmp_path}/store")
+
+    staged = [brute.replay(rows, days[:n]) for n in (1, 2)]
+    assert Counter(_norm(r) for r in store.table("stg_orders").collect()) == Counter(_norm(r) for r in staged[1])
+    first, later = ([(r[1], r[11], r[16], r[13]) for r in lines if r[2] == "order_placed"] for lines in staged)
+    mark = max(r[3] for r in first if r[3])
+    later = [r for r in later if r[3] and r[3] > mark]
+    keys = {r[1:3] for r in later}
+    facts = store.table("fct_orders").select("event_id", "order_id", "product_id", "order_date")
+    assert Counter(map(tuple, facts.collect())) == Counter([r for r in first if r[1:3] not in keys] + later)
+
+    tiers = store.table("customer_tier_snapshot").select("customer_id", "customer_tier", "city", "_loaded_at", "valid_from", "valid_to")
+    assert Counter(map(tuple, tiers.collect())) == Counter(brute.customer_history(rows, days))
+    prices = store.table("product_price_snapshot").select("product_id", "list_price", "is_available", "valid_from", "valid_to")
+    assert Counter(map(tuple, prices.collect())) == Counter(brute.product_history(products, days))
 
 
 def test_changed_landing_files_are_read_anew(spark, data_dir, tmp_path):
-    for name in ("raw_orders", "channel_mapping", "country_config"):
-        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
-    products = spark.read.parquet(f"{data_dir}/sf0.001/raw_products.parquet")
-    products.limit(1).write.parquet(f"{tmp_path}/raw_products.parquet")
-    first = catalog.stg_products_build(spark, str(tmp_path))
-    assert first.inputFiles() == catalog.stg_products_build(spark, str(tmp_path)).inputFiles()
+    folder = _copy(spark, f"{data_dir}/sf0.001", tmp_path, lambda name, df: df.limit(1) if name == "raw_products" else df)
+    first = catalog.stg_products_build(spark, folder)
+    assert first.inputFiles() == catalog.stg_products_build(spark, folder).inputFiles()
     assert first.count() == 1
-    products.write.mode("append").parquet(f"{tmp_path}/raw_products.parquet")
-    assert catalog.stg_products_build(spark, str(tmp_path)).count() > 1
+    spark.read.parquet(f"{data_dir}/sf0.001/raw_products.parquet").write.mode("append").parquet(f"{folder}/raw_products.parquet")
+    assert catalog.stg_products_build(spark, folder).count() > 1

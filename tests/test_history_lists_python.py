@@ -23,7 +23,7 @@ def _versions(rows, key):
     by = {}
     for r in rows:
         by.setdefault(r[key], []).append(r)
-    return {k: sorted(v, key=lambda r: r["valid_from"]) for k, v in by.items()}
+    return {k: sorted(v, key=lambda r: (r["valid_from"] is not None, r["valid_from"])) for k, v in by.items()}
 
 
 def test_customer_tier_changes(wh):

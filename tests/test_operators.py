@@ -51,7 +51,7 @@ def test_rounded_ratio_of_large_amounts(spark):
 
 
 def test_payloads_with_text_behind_the_object_are_rejected(spark):
-    broken = ['{"event_id":"a"} garbage', '{"event_id":"a"}}', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a"}]', '1,"b":2', "{", ""]
+    broken = ['{"event_id":"a"} garbage', '{"event_id":"a"}}', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a"}]', '{"event_id":"a"},1]', '{"event_id":"a"},1] {}', '1,"b":2', "{", ""]
     rows = broken + [' {"event_id":"a"} ', '{"order":"text"}', "[1]", "null", None]
     parsed = parse_payload(spark.createDataFrame([(x,) for x in rows], "data string"), ORDER_PAYLOAD_SCHEMA)
     got = [r[0] for r in parsed.select("_reject_reason").collect()]
