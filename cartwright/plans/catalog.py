@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import ntz_literal
 from cartwright.operators.payload import split_rejects
-from cartwright.plans import analysis, checks, corrections, daily, marts, reports, runs, staging
+from cartwright.plans import analysis, checks, corrections, daily, journeys, marts, reports, rollups, runs, staging
 from cartwright.plans.warehouse import RetailWarehouse, warehouse_for
 from cartwright.sources.io import publish_view
 from cartwright.sources.store import TableStore
@@ -473,6 +473,33 @@ def sales_at_snapshot_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+# ---------------------------------------------------------------- journeys and rollups
+
+
+def order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.order_lifecycle(staging.live_events(_wh(spark, source_dir).raw_orders()))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.products_bought_together(_wh(spark, source_dir).stg_orders())
+
+
+def customer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.customer_sessions(staging.live_events(_wh(spark, source_dir).raw_orders()))
+
+
+def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rollups.revenue_rollup(_wh(spark, source_dir).fct_orders())
+
+
+def daily_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated customers and orders of the days, weeks, months and quarters up to each order date."""
+    wh = _wh(spark, source_dir)
+    store = _new_store(wh)
+    store.publish(rollups.add_sketches(store, wh.fct_orders()))
+    return rollups.distinct_in_ranges(store.table("daily_sketches"))
+
+
 # ---------------------------------------------------------------- builds and corrections of stored tables
 
 
