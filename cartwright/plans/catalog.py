@@ -445,12 +445,12 @@ def late_loaded_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_tier_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return wh._stored("customer_tier_history", lambda: runs.customer_tier_snapshot(wh.raw_orders(), wh.ws, FIRST_ORDER_RUN))
+    return wh.cached("customer_tier_history", lambda: runs.customer_tier_snapshot(wh.raw_orders(), wh.ws, FIRST_ORDER_RUN))
 
 
 def product_price_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return wh._stored(
+    return wh.cached(
         "product_price_history", lambda: runs.product_price_snapshot(wh.raw_products(), wh.ws, FIRST_PRODUCT_RUN)
     )
 

@@ -11,13 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright import functions as cf
 from cartwright.functions.dates import ntz_literal
 from cartwright.operators.dedup import latest_per_key
-from cartwright.operators.history import scd2_check, scd2_timestamp
 from cartwright.operators.incremental import high_water_mark, newer_than, upsert
 from cartwright.plans import marts, staging
 from cartwright.sources.workspace import Workspace
@@ -184,47 +183,43 @@ def first_visible_run(run_times: list[dt.datetime]) -> Column:
     return F.when(loaded.isNull(), F.lit(0)).otherwise(F.size(later))
 
 
-def snapshot_runs(parsed: DataFrame, ws: Workspace, run_times: list[dt.datetime], state_of, apply, name: str) -> DataFrame:
-    """History after one snapshot run per run time.
+def _states(parsed: DataFrame, run_times: list[dt.datetime], state_of: Callable) -> DataFrame:
+    """The latest row of each key among those that each run is the first to see.
 
-    The landing table is read once: each row is tagged with the first run
-    that sees it and reduced to the latest row per (key, run). Each run then
-    folds its own small slice of that table into the stored current state and
-    applies the state to the history, which is written after every run.
+    Runs see ever later loads, so this row is also the key's state at that run; at other runs the state hasn't changed.
     """
     tagged = parsed.withColumn("_run", first_visible_run(run_times)).where(F.col("_run") < len(run_times))
-    # Clustered by run, so each run's slice skips the other runs' files and row groups.
-    deltas = ws.materialize(state_of(tagged, by=("_run",)), f"{name}-deltas", cluster_by=["_run"])
-    state = None
-    history = None
-    for k, t in enumerate(run_times):
-        delta = deltas.where(F.col("_run") == k).drop("_run")
-        key = delta.columns[0]
-        merged_state = delta if state is None else latest_per_key(state.unionByName(delta), [key], ["_loaded_at", "data"])
-        state = ws.materialize(merged_state, f"{name}-state")
-        history = ws.materialize(apply(history, state, t), name)
-    return history
+    return state_of(tagged, by=("_run",))
 
 
 def customer_tier_snapshot(raw: DataFrame, ws: Workspace, first: dt.datetime) -> DataFrame:
-    """Tier and city history by timestamp, from monthly runs over the raw deliveries."""
-    parsed = staging.parse_orders(raw).select("_loaded_at", "data", "payload", "_reject_reason")
-    runs = month_starts(first, last_loaded(raw))
-
-    def apply(history, state, _t):
-        return scd2_timestamp(history, state, "customer_id", ["customer_tier", "city"], "_loaded_at", extra=["_loaded_at"])
+    """Tier and city history by timestamp, as monthly runs over the raw deliveries would leave it.
 
-    hist = snapshot_runs(parsed, ws, runs, customer_state, apply, "customer_tier_snapshot")
-    return hist.select("customer_id", "customer_tier", "city", "_loaded_at", "scd_id", "updated_at", "valid_from", "valid_to")
+    The runs aren't replayed: every new state opens a version, which lasts until the key's next one. A key has as many
+    rows as runs at most, so no task holds a month or a large customer.
+    """
+    parsed = staging.parse_orders(raw).select("_loaded_at", "data", "payload", "_reject_reason")
+    states = _states(parsed, month_starts(first, last_loaded(raw)), customer_state)
+    following = F.lead("_loaded_at").over(Window.partitionBy("customer_id").orderBy("_run"))
+    loaded = F.col("_loaded_at")
+    history = states.select(
+        "customer_id", "customer_tier", "city", "_loaded_at", cf.surrogate_key(F.col("customer_id"), loaded).alias("scd_id"),
+        loaded.alias("updated_at"), loaded.alias("valid_from"), following.alias("valid_to"),
+    )
+    return ws.materialize(history, "customer_tier_snapshot")
 
 
 def product_price_snapshot(raw_products: DataFrame, ws: Workspace, first: dt.datetime) -> DataFrame:
-    """List price and availability history, a version opening only when a value changes."""
+    """List price and availability history, as monthly runs would leave it. A version opens only when a value changes."""
     parsed = staging.parse_products(raw_products).select("product_id", "_loaded_at", "data", "payload", "_reject_reason")
-    runs = month_starts(first, last_loaded(raw_products))
-
-    def apply(history, state, t):
-        return scd2_check(history, state, "product_id", ["list_price", "is_available"], t)
-
-    hist = snapshot_runs(parsed, ws, runs, product_state, apply, "product_price_snapshot")
-    return hist.select("product_id", "list_price", "is_available", "scd_id", "updated_at", "valid_from", "valid_to")
+    run_times = month_starts(first, last_loaded(raw_products))
+    by_run = Window.partitionBy("product_id").orderBy("_run")
+    values = F.struct("list_price", "is_available")
+    states = _states(parsed, run_times, product_state).withColumn("_before", F.lag(values).over(by_run))
+    opened = states.where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(values))
+    opened = opened.withColumn("_at", F.element_at(F.array(*[ntz_literal(t) for t in run_times]), F.col("_run") + 1))
+    history = opened.select(
+        "product_id", "list_price", "is_available", cf.surrogate_key(F.col("product_id"), F.col("_at")).alias("scd_id"),
+        F.col("_at").alias("updated_at"), F.col("_at").alias("valid_from"), F.lead("_at").over(by_run).alias("valid_to"),
+    )
+    return ws.materialize(history, "product_price_snapshot")
