@@ -5,7 +5,7 @@ host. A subtree that recurs on many different pages of its host is template and
 goes. What HTML itself marks as no content goes too: scripts, styles,
 navigation, forms, asides, and elements named as adverts, notices or reader comments, unless they
 hold most of the article, or of the page if it marks none. If a page marks its article,
-only that counts as text. In articles, paragraphs and list items can be template too; what is in an article is
+only that counts as text. In articles, paragraphs can be template too; what is in an article is
 counted once for each different article, so that one published on many pages stays.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -29,22 +30,27 @@ from cartwright.llm.stored import checkpointed, small_side
 MIN_PAGES = 5
 MIN_SHARE = 0.1
 
-# Comments, elements whose content is no markup, declarations, tags.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S | re.I,
+# Comments, elements whose content is no markup, declarations, tags. A ">" in a quoted value doesn't end a tag.
+_QUOTED = r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)"
+_MARKUP = (
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)%s>"
 )
+_STRICT, _LOOSE = (re.compile(_MARKUP % values, re.S | re.I) for values in (_QUOTED, "([^>]*)"))
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NO_CONTENT = frozenset("button select object audio video canvas head".split())
-#: Elements beside the content, though some sites put the whole page into one.
-ASIDE = frozenset("nav footer aside form dialog menu".split())
+NO_CONTENT = frozenset("head svg".split())
+#: What can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("head meta link base basefont bgsound".split())
+#: Elements beside the content, though some sites put the whole page into one, or forget to close it.
+ASIDE = frozenset("nav footer aside form dialog menu button select object audio video canvas".split())
+#: In an article, these are never template: their items often recur in content, such as sizes, colours and languages.
+LISTS = frozenset("ul ol dl table thead tbody tfoot".split())
 #: In an article, these can be template too.
-LINES = frozenset("p li dt dd td tr blockquote pre figcaption".split())
+LINES = frozenset("p blockquote pre figcaption".split())
 #: Never judged by name: the ids of headings are made from their words.
 UNNAMED = frozenset("body html article main h1 h2 h3 h4 h5 h6".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr figcaption body html main article".split())
@@ -70,10 +76,44 @@ class Page(NamedTuple):
     subtrees: list[Element]
 
 
+def markup(source: str) -> Iterator[re.Match]:
+    """Comments, tags and the like, in time that grows with the page, however broken it is.
+
+    A quote that is never closed would hide all tags behind it. From there on, quotes are taken as any other character.
+    """
+    pattern, at, last = _STRICT, source.find("<"), source.rfind(">")
+    while 0 <= at:
+        found = pattern.match(source, at)
+        if found is None and pattern is _STRICT and re.match("/?[a-zA-Z]", source[at + 1 : at + 3]):
+            pattern = _LOOSE
+            continue
+        if found:
+            yield found
+        elif at > last:
+            return
+        at = source.find("<", found.end() if found else at + 1)
+
+
+class Spans:
+    """Hashes of any run of blocks, each from two sums over all blocks."""
+
+    PRIME, BASE = (1 << 61) - 1, 1_000_003
+
+    def __init__(self, blocks: list[str]):
+        add = lambda total, block: (total * self.BASE + hash_text("", [block])) % self.PRIME
+        self.sums = [*accumulate(blocks, add, initial=0)]
+        self.powers = [*accumulate(blocks, lambda power, _: power * self.BASE % self.PRIME, initial=1)]
+
+    def digest(self, name: str, first: int, last: int) -> int:
+        span = (self.sums[last] - self.sums[first] * self.powers[last - first]) % self.PRIME
+        return hash_text(name, [str(last - first), str(span)])
+
+
 def read_page(source: str) -> Page:
     """Blocks of text of a page, in order, and the subtrees that could be template.
 
-    Unclosed elements end with the one around them, paragraphs also at the next one.
+    Unclosed elements end with the one around them, paragraphs also at the next one, and a head with the first thing that
+    can't be in it.
     """
     blocks: list[str] = []
     in_article: list[bool] = []
@@ -85,6 +125,7 @@ def read_page(source: str) -> Page:
     articles: list[tuple[bool, int, int]] = []
     # Open elements: name, first block, whether their text is left out, whether they stand aside.
     stack: list[tuple[str, int, bool, bool]] = []
+    opened: Counter[str] = Counter()
     line: list[str] = []
     hidden = aside = article = plain = 0
     link = False
@@ -109,6 +150,7 @@ def read_page(source: str) -> Page:
     def close() -> None:
         nonlocal hidden, aside, article
         name, first, left_out, beside = stack.pop()
+        opened[name] -= 1
         hidden -= left_out
         aside -= beside
         article -= name == "article"
@@ -118,11 +160,13 @@ def read_page(source: str) -> Page:
             asides.append((first, len(blocks)))
         if name == "article" and not article:
             articles.append((aside == 0, first, len(blocks)))
-        if name not in PROSE or (article and name in LINES):
+        if name in LINES if article and name in PROSE | LISTS else name not in PROSE:
             subtrees.append((name, first, len(blocks), article > 0))
 
     at = 0
-    for tag in _MARKUP.finditer(source):
+    for tag in markup(source):
+        if stack and stack[-1][0] == "head" and ((tag[3] or "head").lower() not in IN_HEAD or source[at : tag.start()].strip()):
+            close()
         if not hidden and tag.start() > at:
             add(source[at : tag.start()])
         at = tag.end()
@@ -137,17 +181,18 @@ def read_page(source: str) -> Page:
             continue
         flush()
         if tag[2]:
-            if any(name == open_name for open_name, *_ in stack):
+            if opened[name]:
                 while stack[-1][0] != name:
                     close()
                 close()
             continue
         if stack and stack[-1][0] in ("p", "li", "dt", "dd") and (name == stack[-1][0] or stack[-1][0] == "p"):
             close()
-        if name in VOID:
+        if name in VOID or (name == "svg" and tag[4].endswith("/")):
             continue
         names = {w for found in _NAMES.findall(tag[4]) for w in "".join(found).lower().split()}
         beside = name in ASIDE or (name == "header" and not article) or (name not in UNNAMED and not names.isdisjoint(NO_CONTENT_NAMES))
+        opened[name] += 1
         stack.append((name, len(blocks), name in NO_CONTENT, beside))
         hidden += name in NO_CONTENT
         aside += beside
@@ -171,12 +216,13 @@ def read_page(source: str) -> Page:
         stays = [a and b for a, b in zip(in_article, stays, strict=True)]
     place = [0, *accumulate(stays)]
     blocks = [b for b, stay in zip(blocks, stays, strict=True) if stay]
-    whole = [hash_text("", blocks)] * len(blocks)
+    texts = Spans(blocks)
+    whole = [texts.digest("", 0, len(blocks))] * len(blocks)
     for _, a, b in articles:
         a, b = place[a], place[b]
-        whole[a:b] = [hash_text("", blocks[a:b])] * (b - a)
+        whole[a:b] = [texts.digest("", a, b)] * (b - a)
     spans = [(name, place[a], place[b]) for name, a, b, inner in subtrees if (inner or not marked) and place[a] < place[b]]
-    return Page(blocks, [Element(hash_text(name, blocks[a:b]), a, b, whole[a]) for name, a, b in spans])
+    return Page(blocks, [Element(texts.digest(name, a, b), a, b, whole[a]) for name, a, b in spans])
 
 
 def hash_text(name: str, blocks: list[str]) -> int:

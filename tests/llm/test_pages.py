@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from cartwright.llm.pages import extract_text, read_page
 
 # Pages below are made up for the tests.
@@ -54,4 +58,32 @@ def test_recurring_paragraphs_of_articles_go(spark):
     again = "<article><h2>Again</h2><p>Published on every page</p></article>"
     rows = [(i, f"https://a.example/{i}", f"<article><p>Text {i}</p><ul><li>Point {i}</li><li>Write to us</li></ul><p>Read more here</p></article>{again}") for i in range(30)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert {r.page_id: r.text for r in got} == {i: f"Text {i}\nPoint {i}\nAgain\nPublished on every page" for i in range(30)}
+    assert {r.page_id: r.text for r in got} == {i: f"Text {i}\nPoint {i}\nWrite to us\nAgain\nPublished on every page" for i in range(30)}
+
+
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><meta charset=x><body><p>One<p>Two",
+    "<head><title>T</title><p>One</p><p>Two</p>",
+    "<head><title>T</title>One<p>Two",
+    "<article><button>Buy<p>One</p><p>Two</p></article>",
+    "<p><svg-icon name=x></svg-icon>One</p><title-bar></title-bar><p>Two</p>",
+    "<svg/><p>One</p><svg><title>T</title><text>No</text></svg><p>Two",
+    '<p title="a > b">One</p><p class="x>Two</p>',
+    '<p data-more="<b>more</b>">One</p><a href=\'x">Two</a>',
+])
+def test_broken_pages_keep_their_text(page):
+    assert read_page(page).blocks[-2:] == ["One", "Two"]
+
+
+def test_recurring_cells_and_items_of_articles_stay(spark):
+    page = "<article><h1>Shirt {i}</h1><table><tr><td>Colour</td><td>Red</td></tr></table><ul><li>English</li></ul></article>"
+    rows = [(i, "https://shop.example/", page.format(i=i)) for i in range(40)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Shirt {i}\nColour\nRed\nEnglish" for i in range(40)}
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a '>", "<div>", "<div>x", "<!-", "</p><i>", '<p class="'])
+def test_broken_markup_takes_linear_time(part):
+    start = time.process_time()
+    read_page(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8
