@@ -12,7 +12,7 @@ Texts under one index entry are candidates. They are not all paired with each ot
 centre of its entries, which joins most groups of copies, and again as long as there are many pairs of texts that are apart
 and each round at least halves them. Only texts that are apart after that are paired. This is done
 twice: with what the index tells, which leaves few texts that can have a partner at all, and
-then with the sets of these.
+then with the sets of these. In large groups, what two texts have in common with a third tells that most can't be similar.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ FREQUENT = 1 << 19
 SHARED = 4
 #: Pairs an index entry from which texts meet another centre first. It changes the work, never the result.
 CROWDED = 4
+#: Texts of a group from which pairs are ruled out by the heaviest one. It changes the work, never the result.
+CROWD = 32
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,10 +244,14 @@ def with_centres(indexed: DataFrame, turn: int) -> DataFrame:
     return met.groupBy("a").agg(F.max(F.struct("met", "common", "mixed", "b")).alias("best")).select("a", "best.b", "best.common", "best.mixed")
 
 
-def apart(indexed: DataFrame) -> DataFrame:
-    """All pairs of nodes of different components under one entry: a, b, common, mixed."""
-    left, right = (indexed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "kind")]) for x in "ab")
+def apart(indexed: DataFrame, fit: Column | None = None) -> DataFrame:
+    """All pairs of nodes of different components under one entry: a, b, common, mixed.
+
+    ``fit`` is a condition on their columns, which have the endings _a and _b. Pairs that don't meet it are never made.
+    """
+    left, right = (indexed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in indexed.columns if c != "key"]) for x in "ab")
     pairs = left.join(right, "key").where("node_a < node_b AND component_a != component_b")
+    pairs = pairs if fit is None else pairs.where(fit)
     return pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(*_common("kind_a", F.col("kind_b")))
 
 
@@ -268,6 +274,28 @@ def possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return pairs.where(similar(F.least(F.col("common") + hidden + behind, "n_a", "n_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
+def outlined(indexed: DataFrame, groups: DataFrame, sizes: DataFrame, members: DataFrame) -> tuple[DataFrame, Column]:
+    """The entries with what bounds the common shingles of two texts of a crowded group, and the condition for :func:`apart`.
+
+    Each text of such a group is compared with the heaviest one. ``core`` is the number of shingles it shares with that, and ``other``
+    the number of its further ones that any text of the group has too. Two texts can't have more in common than the smaller core and
+    the smaller number of others. This rules out most pairs of texts that were made from the same one by many changes.
+    """
+    texts = indexed.select("node", "weight").distinct().join(groups.select("node", F.col("component").alias("group")), "node")
+    crowds = texts.groupBy("group").agg(F.max(F.struct("weight", "node"))["node"].alias("node"), F.count("*").alias("texts")).where(F.col("texts") >= CROWD)
+    heaviest = crowds.select("group", "node").join(members, "node").select("group", F.col("members").alias("heaviest"))
+    compared = texts.join(heaviest, "group").join(members, "node")
+    core = F.size(F.array_intersect("members", "heaviest")).alias("core")
+    compared = checkpointed(compared.select("group", "node", core, F.array_except("members", "heaviest").alias("further")))
+    further = compared.select("group", "node", F.explode("further").alias("shingle"))
+    shared = further.groupBy("group", "shingle").agg(F.count("*").alias("texts")).where("texts > 1").drop("texts")
+    other = further.join(shared, ["group", "shingle"]).groupBy("node").agg(F.count("*").alias("other"))
+    bounds = compared.select("node", "core").join(other, "node", "left").select("node", "core", F.coalesce("other", F.lit(0)).alias("other"))
+    common = F.least("core_a", "core_b") + F.least("other_a", "other_b")
+    fit = F.col("core_a").isNull() | similar(common, F.col("n_a"), F.col("n_b"))
+    return indexed.select("key", "node", "component", "kind").join(sizes, "node").join(checkpointed(bounds), "node", "left"), fit
+
+
 def meet_centres(indexed: DataFrame, links: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """More links, found by ``compare`` between texts and centres; the components; and the entries still open."""
     before, turn = float("inf"), 0
@@ -305,7 +333,7 @@ def similar_groups(docs: DataFrame, sizes: DataFrame, shared: DataFrame, text: s
     indexed = indexed.join(groups.withColumnRenamed("component", "_group"), "node")
     indexed = indexed.withColumn("key", F.xxhash64("key", "_group")).drop("_group")
     found, _, parted = meet_centres(indexed, verified(near), lambda pairs: verified(possible(pairs, sizes)))
-    return components(found.unionAll(verified(possible(apart(parted), sizes))))
+    return components(found.unionAll(verified(possible(apart(*outlined(parted, groups, sizes, members)), sizes))))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = SHINGLE) -> DataFrame:

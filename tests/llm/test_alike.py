@@ -52,10 +52,23 @@ def corpus(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("seed, shared", [(1, 4), (2, 1)])
-def test_equals_all_pairs(spark, monkeypatch, seed, shared):
+def crowd(seed):
+    """Texts made from one by few or many changes, so that many pairs are just similar enough, or just not."""
+    rng = random.Random(seed)
+    base = [f"w{rng.randrange(500)}" for _ in range(120)]
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.randrange(0, 12)):
+            copy[rng.randrange(120)] = rng.choice(["same", f"new{i}"])
+        texts.append(" ".join(copy))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("rows, shared, size", [(corpus(1), 4, 32), (corpus(2), 1, 2), (crowd(3), 4, 32), (crowd(4), 4, 2)])
+def test_equals_all_pairs(spark, monkeypatch, rows, shared, size):
     monkeypatch.setattr(alike, "SHARED", shared)
-    rows = corpus(seed)
+    monkeypatch.setattr(alike, "CROWD", size)
     got = alike.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute(rows)
     assert all(r.first == (r.doc_id == r.component_id) for r in got)
