@@ -274,24 +274,36 @@ def possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return pairs.where(similar(F.least(F.col("common") + hidden + behind, "n_a", "n_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
+def _bit_map(shingles: Column) -> Column:
+    """A long with one bit for each shingle, or several."""
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(x, 58).cast("int"))
+    return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(bit(x)))
+
+
 def outlined(indexed: DataFrame, groups: DataFrame, sizes: DataFrame, members: DataFrame) -> tuple[DataFrame, Column]:
     """The entries with what bounds the common shingles of two texts of a crowded group, and the condition for :func:`apart`.
 
     Each text of such a group is compared with the heaviest one. ``core`` is the number of shingles it shares with that, and ``other``
     the number of its further ones that any text of the group has too. Two texts can't have more in common than the smaller core and
-    the smaller number of others. This rules out most pairs of texts that were made from the same one by many changes.
+    the smaller number of others, nor any shingle of the heaviest text that one of them lacks; those are marked in a map of 256
+    bits. This rules out most pairs of texts that were made from the same one by many changes.
     """
     texts = indexed.select("node", "weight").distinct().join(groups.select("node", F.col("component").alias("group")), "node")
     crowds = texts.groupBy("group").agg(F.max(F.struct("weight", "node"))["node"].alias("node"), F.count("*").alias("texts")).where(F.col("texts") >= CROWD)
     heaviest = crowds.select("group", "node").join(members, "node").select("group", F.col("members").alias("heaviest"))
     compared = texts.join(heaviest, "group").join(members, "node")
     core = F.size(F.array_intersect("members", "heaviest")).alias("core")
-    compared = checkpointed(compared.select("group", "node", core, F.array_except("members", "heaviest").alias("further")))
+    compared = compared.withColumn("lacks", F.array_except("heaviest", "members"))
+    kept = ["core", "whole", *[f"lacks{i}" for i in range(4)]]
+    maps = [_bit_map(F.filter("lacks", lambda x, i=i: F.pmod(x, F.lit(4)) == i)).alias(f"lacks{i}") for i in range(4)]
+    compared = compared.select("group", "node", core, F.size("heaviest").alias("whole"), *maps, F.array_except("members", "heaviest").alias("further"))
+    compared = checkpointed(compared)
     further = compared.select("group", "node", F.explode("further").alias("shingle"))
     shared = further.groupBy("group", "shingle").agg(F.count("*").alias("texts")).where("texts > 1").drop("texts")
     other = further.join(shared, ["group", "shingle"]).groupBy("node").agg(F.count("*").alias("other"))
-    bounds = compared.select("node", "core").join(other, "node", "left").select("node", "core", F.coalesce("other", F.lit(0)).alias("other"))
-    common = F.least("core_a", "core_b") + F.least("other_a", "other_b")
+    bounds = compared.select("node", *kept).join(other, "node", "left").select("node", *kept, F.coalesce("other", F.lit(0)).alias("other"))
+    lacking = sum((F.bit_count(F.col(f"lacks{i}_a").bitwiseOR(F.col(f"lacks{i}_b"))) for i in range(4)), F.lit(0))
+    common = F.least("core_a", "core_b", F.col("whole_a") - lacking) + F.least("other_a", "other_b")
     fit = F.col("core_a").isNull() | similar(common, F.col("n_a"), F.col("n_b"))
     return indexed.select("key", "node", "component", "kind").join(sizes, "node").join(checkpointed(bounds), "node", "left"), fit
 
