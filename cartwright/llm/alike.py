@@ -274,9 +274,10 @@ def possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return pairs.where(similar(F.least(F.col("common") + hidden + behind, "n_a", "n_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
-def _bit_map(shingles: Column) -> Column:
-    """A long with one bit for each shingle, or several."""
+def _bit_map(shingles: Column, quarter: int) -> Column:
+    """A long with one bit for each shingle of a quarter of all, or for several."""
     bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(x, 58).cast("int"))
+    shingles = F.filter(shingles, lambda x: F.pmod(x, F.lit(4)) == quarter)
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(bit(x)))
 
 
@@ -295,7 +296,7 @@ def outlined(indexed: DataFrame, groups: DataFrame, sizes: DataFrame, members: D
     core = F.size(F.array_intersect("members", "heaviest")).alias("core")
     compared = compared.withColumn("lacks", F.array_except("heaviest", "members"))
     kept = ["core", "whole", *[f"lacks{i}" for i in range(4)]]
-    maps = [_bit_map(F.filter("lacks", lambda x, i=i: F.pmod(x, F.lit(4)) == i)).alias(f"lacks{i}") for i in range(4)]
+    maps = [_bit_map(F.col("lacks"), i).alias(f"lacks{i}") for i in range(4)]
     compared = compared.select("group", "node", core, F.size("heaviest").alias("whole"), *maps, F.array_except("members", "heaviest").alias("further"))
     compared = checkpointed(compared)
     further = compared.select("group", "node", F.explode("further").alias("shingle"))
