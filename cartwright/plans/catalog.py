@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import ntz_literal
 from cartwright.operators.payload import split_rejects
-from cartwright.plans import analysis, checks, corrections, daily, journeys, marts, reports, rollups, runs, staging
+from cartwright.plans import analysis, checks, corrections, daily, erasure, forecast, journeys, marts, reports, rollups, runs, staging
 from cartwright.plans.warehouse import RetailWarehouse, warehouse_for
 from cartwright.sources.io import publish_view
 from cartwright.sources.store import TableStore
@@ -38,6 +38,10 @@ FIRST_BUILD = dt.datetime(2025, 4, 1)
 BACKFILL_DATES = (dt.date(2025, 7, 1), dt.date(2025, 12, 31))
 # Source and load times (the end excluded) of deliveries that are withdrawn.
 BAD_LOAD = ("partner_api", dt.datetime(2025, 10, 1), dt.datetime(2025, 11, 1))
+# Customers with no order line loaded since then are forgotten.
+ACTIVE_SINCE = dt.datetime(2025, 7, 1)
+# The last day that the demand forecast knows of.
+FORECAST_FROM = dt.date(2026, 5, 31)
 
 
 def _wh(spark: SparkSession, source_dir: str) -> RetailWarehouse:
@@ -546,6 +550,27 @@ def bad_load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.table("fct_orders")
 
 
+def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order lines after customers inactive for a year were erased from deliveries, lines, facts and history."""
+    wh = _wh(spark, source_dir)
+    store = _new_store(wh)
+    store.publish(
+        store.write("raw_orders", wh.raw_orders()),
+        *[store.write(t.__name__, t(), by="order_date") for t in (wh.stg_orders, wh.fct_orders)],
+        store.write("customer_tier_snapshot", customer_tier_snapshot(spark, source_dir)),
+    )
+    erasure.erase_customers(store, erasure.inactive_customers(store.table("stg_orders"), ACTIVE_SINCE))
+    return store.table("stg_orders")
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected units of each product in the next four weeks. The view ``demand_forecast_error`` tells how far off they were."""
+    wh = _wh(spark, source_dir)
+    expected = wh.ws.materialize(forecast.demand_forecast(wh.stg_orders(), wh.ws, FORECAST_FROM), "demand_forecast")
+    publish_view(wh.ws.materialize(forecast.forecast_error(expected, wh.stg_orders(), FORECAST_FROM), "demand_forecast_error"), "demand_forecast_error")
+    return expected
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cohort retention of customers with successful orders."""
     return analysis.customer_cohort_retention(_wh(spark, source_dir).fct_orders())

@@ -39,6 +39,11 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     jvm.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm, True)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm)
+
+
 class Workspace:
     """A run folder under the shared root, handing out fresh table paths."""
 
