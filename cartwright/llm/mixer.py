@@ -42,8 +42,8 @@ from cartwright.llm.words import blocks, gather, mix, word_hashes, words
 ORDERS = (1, 2, 3, 4)
 #: Counters of each order: 2**18.
 SLOT_BITS = 18
-#: Bytes of a word that are modelled; later ones cost 8 bits each.
-MODELLED = 64
+#: Longer words are spelled in pieces of so many bytes. A full piece says that another follows, which may be empty.
+PIECE = 64
 #: Distinct words whose scores are broadcast; the others are joined.
 COMMON = 1 << 20
 GATES = 12
@@ -92,7 +92,7 @@ def _bits(found: pa.Array) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.nda
     size = np.diff(offsets)
     alive = np.arange(len(size))
     history = np.zeros(len(size), np.uint64)
-    for place in range(MODELLED):
+    for place in range(PIECE):
         inside = place < size[alive]
         byte = np.where(inside, data[np.minimum(offsets[alive] + place, len(data) - 1)], 0)
         node = np.ones(len(alive), np.uint64)
@@ -160,14 +160,28 @@ def spell(column: pa.Array, c: np.ndarray, model: Model, learn: bool) -> np.ndar
             learn_bits(inputs, gate, bit, c[alive].astype(np.float64), model.mix)
         else:
             score[alive] += score_bits(inputs, gate, bit, model.mix)
-    size = pc.binary_length(column).to_numpy(zero_copy_only=False)
-    return score - np.maximum(0, size + 1 - MODELLED) * 8 * np.log10(2)
+    return score
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All words of a partition with their counts."""
-    table = pa.Table.from_batches(list(batches) or [pa.record_batch({"word": pa.array([], pa.binary()), "c": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})])
-    return table["word"].combine_chunks(), table["c"].to_numpy(), table["n"].to_numpy()
+def spellings(counted: DataFrame) -> DataFrame:
+    """What is spelled for each word: itself, or its pieces, which carry the word's hash as ``whole``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for word, c, n, whole in zip(*map(pa.Array.to_pylist, batch.columns), _hashes(batch.column("word")).view(np.int64).tolist(), strict=True):
+                pieces = [word[at : at + PIECE] for at in range(0, len(word) + 1, PIECE)]
+                yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary()), *(pa.array([x] * len(pieces), pa.int64()) for x in (c, n, whole))], ["word", "c", "n", "whole"])
+
+    counted, size = counted.select("word", "c", "n"), F.octet_length("word")
+    long = counted.where(size >= PIECE).mapInArrow(cut, "word binary, c long, n long, whole long")
+    return counted.where(size < PIECE).withColumn("whole", F.lit(None).cast("long")).unionAll(long)
+
+
+def _all_words(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]:
+    """All words and pieces of a partition with their counts and ``whole``."""
+    kinds = {"word": pa.binary(), "c": pa.int64(), "n": pa.int64(), "whole": pa.int64()}
+    table = pa.Table.from_batches(list(batches) or [pa.record_batch({name: pa.array([], kind) for name, kind in kinds.items()})])
+    return table["word"].combine_chunks(), table["c"].to_numpy(), table["n"].to_numpy(), table["whole"].combine_chunks()
 
 
 def learn(vocabulary: DataFrame) -> Model:
@@ -182,7 +196,7 @@ def learn(vocabulary: DataFrame) -> Model:
     heads = np.cumsum(heads)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column, c, _ = _whole(batches)
+        column, c, *_ = _all_words(batches)
         zero, one = count_contexts(column.filter(pa.array(c > 0)), c[c > 0])
         at = np.flatnonzero(zero + one)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(zero[at]), pa.array(one[at])], ["slot", "zero", "one"])
@@ -196,7 +210,7 @@ def learn(vocabulary: DataFrame) -> Model:
     shared = vocabulary.sparkSession.sparkContext.broadcast(start)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column, c, _ = _whole(batches)
+        column, c, *_ = _all_words(batches)
         own = Mix(*(x.copy() for x in shared.value.mix))
         column, c = column.filter(pa.array(c > 0)), c[c > 0]
         if len(c):
@@ -234,16 +248,19 @@ def score_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     codes, uses = _hashes(pa.chunked_array(listed["word"]).combine_chunks()), listed["c"].to_numpy()
     context = spark.sparkContext.broadcast(learn_context(docs.where("learn"), codes, uses, n - int(uses.sum())))
     others = counted.join(F.broadcast(frequent.select("word")), "word", "left_anti")
-    vocabulary = others.repartition(parts, F.substring("word", 1, 2)).sortWithinPartitions("word")
+    vocabulary = spellings(others).repartition(parts, F.substring("word", 1, 2)).sortWithinPartitions("word")
     model = spark.sparkContext.broadcast(learn(vocabulary))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column, c, total = _whole(batches)
+        column, c, total, whole = _all_words(batches)
         if len(c):
             score = spell(column, c, model.value, learn=False)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (_hashes(column).view(np.int64), c, total, score)], ["word", "c", "n", "score"])
+            word = pc.coalesce(whole, pa.array(_hashes(column).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([word, *map(pa.array, (c, total, score)), whole.is_valid()], ["word", "c", "n", "score", "piece"])
 
-    scores = checkpointed(vocabulary.mapInArrow(spelled, "word long, c long, n long, score double"))
+    scores = checkpointed(vocabulary.mapInArrow(spelled, "word long, c long, n long, score double, piece boolean"))
+    long = scores.where("piece").groupBy("word").agg(F.max("c").alias("c"), F.max("n").alias("n"), F.sum("score").alias("score"))
+    scores = scores.where("NOT piece").drop("piece").unionAll(long)
     common = scores.orderBy(F.col("n").desc(), "word").limit(COMMON).toArrow()
     # Nothing is left to spell of words with a code.
     known, c, score = np.r_[common["word"].to_numpy(), codes.view(np.int64)], np.r_[common["c"].to_numpy(), uses], np.r_[common["score"].to_numpy(), np.zeros(len(codes))]

@@ -29,3 +29,14 @@ def test_counts_and_held_out_scores(spark):
     new = [r for r in scored if r.held_out and r.n_tokens > 20]
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_long_words_are_modelled_to_their_end(spark):
+    """Made up: texts without spaces, of four letters, and lengths around those of pieces."""
+    rng = random.Random(3)
+    rows = [(i, "".join(rng.choice(("acgt", "ttga")) for _ in range(16 * (i % 9) + i % 2 + 16))) for i in range(300)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    held = [r for r in scored if r.held_out]
+    assert len(scored) == 300 and len(held) > 20
+    # 8 bits a byte are needed without a model, and 0.25 with the best one.
+    assert max(r.bits_per_byte for r in held) < 2
