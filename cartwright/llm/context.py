@@ -25,6 +25,8 @@ LEAST = 8
 CONTEXTS = 4
 #: Counters of each context: 2**20.
 SLOT_BITS = 20
+#: Counters that travel together as one row of 16 KB.
+PART = 1 << 12
 GATES = 16
 BUCKETS = 24
 RATE = 0.05
@@ -208,16 +210,23 @@ def learn_context(docs: DataFrame, hashes: np.ndarray, counts: np.ndarray, rest:
                 once = np.ones(len(bit), np.int32)
                 for own in slots:
                     np.add.at(seen, own + bit * size, once)
-        zero, one = seen[:size], seen[size:]
-        at = np.flatnonzero(zero | one)
-        for low in range(0, len(at), 1 << 16):
-            part = at[low : low + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(zero[part].astype(np.int64)), pa.array(one[part].astype(np.int64))], ["slot", "zero", "one"])
-
-    summed = docs.select("text").mapInArrow(count, "slot int, zero long, one long").groupBy("slot").agg(F.sum("zero").alias("zero"), F.sum("one").alias("one"))
-    summed = summed.select("slot", F.col("zero").cast("float"), F.col("one").cast("float")).toArrow()  # no more rows than counters
+        parts = seen.reshape(-1, PART)
+        at = np.flatnonzero(parts.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array([parts[i].tobytes() for i in at], pa.binary())], ["part", "seen"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, seen in zip(batch.column("part").to_pylist(), batch.column("seen"), strict=True):
+                sums.setdefault(part, np.zeros(PART, np.int64))
+                sums[part] += np.frombuffer(seen.as_buffer(), np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([x.astype(np.float32).tobytes() for x in sums.values()], pa.binary())], ["part", "seen"])
+
+    kinds = "part long, seen binary"
+    summed = docs.select("text").mapInArrow(count, kinds).repartition("part").mapInArrow(total, kinds).toArrow()  # no more than all counters
     slots = np.zeros((2, size), np.float32)
-    slots[:, summed["slot"].to_numpy()] = summed["zero"].to_numpy(), summed["one"].to_numpy()
+    for part, seen in zip(summed["part"].to_pylist(), summed["seen"], strict=True):
+        slots.reshape(-1, PART)[part] = np.frombuffer(seen.as_buffer(), np.float32)
     start = Context(known, order, codes, slots, new_mix([1.0, 0.5, 0.3, 0.3], GATES))
     shared = spark.sparkContext.broadcast(start)
 
