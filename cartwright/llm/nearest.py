@@ -1,6 +1,6 @@
 """Exact top-k search by inner product over impact-ordered posting segments.
 
-Vectors are dealt into blocks, and each block of queries meets each block of vectors once. In a
+Vectors are dealt into blocks, and every query is sent to each block. In a
 block, every dimension has its vectors ordered by value and cut into segments. A
 query reads segments score at a time: those with the greatest possible impact first,
 over all dimensions. What a vector can still gain is bounded by the next unread segment of each dimension,
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cartwright.llm.stored import checkpointed
 
 BLOCK_VECTORS = 8192
+#: Queries whose results are held at once.
 BLOCK_QUERIES = 512
 SEGMENTS = 8
 
@@ -71,12 +72,6 @@ class Postings:
         return np.flatnonzero(~skip)
 
 
-def _pack(vectors: DataFrame, block: Column, name: str) -> DataFrame:
-    """One row a block: its number, ids and values."""
-    rows = vectors.groupBy(block.cast("int").alias(name)).agg(F.collect_list(F.struct("id", "row", "v")).alias("rows"))
-    return rows.select(name, *[F.col(f"rows.{c}").alias(f"{name}_{c}") for c in ("id", "row", "v")])
-
-
 def _matrix(lists: pa.Array, dims: int) -> np.ndarray:
     """Vectors as rows; shorter ones are filled with zeros."""
     size = np.diff(lists.offsets.to_numpy())
@@ -95,34 +90,52 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     usable = F.col("id").isNotNull() & F.col("v").isNotNull()
     vectors = vectors.where(usable).select("id", F.lit(0).cast("long").alias("row"), "v")
     queries = queries.where(usable).select("id", F.xxhash64("v").alias("row"), "v").dropDuplicates(["id", "row"])
-    n = vectors.count()
-    blocks = max(1, -(-n // BLOCK_VECTORS))
-    groups = max(1, -(-queries.count() // BLOCK_QUERIES))
-    packed = _pack(vectors, F.pmod(F.xxhash64("id", "v"), F.lit(blocks)), "b")
-    asked = _pack(queries, F.pmod(F.xxhash64("id", "v"), F.lit(groups)), "q")
-    asked = asked.withColumn("to", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
+    dealt = vectors.select(F.pmod(F.xxhash64("id", "v"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "row", "v")
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "id", "row", "v")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, postings = None, [], None
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, _, v, query_ids, query_rows, q = (batch.column(c)[i].values for c in ("b_id", "b_row", "b_v", "q_id", "q_row", "q_v"))
-                dims = max(_longest(v), _longest(q))
-                postings, q = Postings(_matrix(v, dims)), _matrix(q, dims)
-                ids, out = ids.to_numpy(), []
-                for j, (query_id, row) in enumerate(zip(query_ids.to_pylist(), query_rows.to_pylist(), strict=True)):
-                    found = postings.search(q[j], k, ids == query_id)
-                    score = postings.vectors[found] @ q[j]
-                    best = np.lexsort((ids[found], -score))[:k]
-                    out += [(query_id, row, x, s) for x, s in zip(ids[found][best].tolist(), score[best].tolist(), strict=True)]
-                columns = list(zip(*out, strict=True)) or [[], [], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "row", "id", "score"])
-
-    pairs = packed.join(asked, F.col("b") == F.col("to"))
-    found = pairs.repartition(F.col("b"), F.col("q")).mapInArrow(search, "query_id long, row long, id long, score long")
+            at, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero((at[1:] != at[:-1]) | (asks[1:] != asks[:-1])) + 1).tolist(), len(at)]
+            for low, high in zip(cuts, cuts[1:], strict=False):
+                if low == high:
+                    continue
+                part = batch.slice(low, high - low)
+                if at[low] != block:
+                    block, held, postings = at[low], [], None
+                if not asks[low]:
+                    held.append(part)
+                elif held:
+                    if postings is None:
+                        rows = pa.Table.from_batches(held).combine_chunks()
+                        v = rows["v"].combine_chunks()
+                        ids, postings = rows["id"].to_numpy(), Postings(_matrix(v, max(1, _longest(v))))
+                    for first in range(0, part.num_rows, BLOCK_QUERIES):
+                        yield _answers(postings, ids, part.slice(first, BLOCK_QUERIES), k)
+
+    # The vectors of a block come before its queries, so a task holds one block, however many queries meet it.
+    met = dealt.unionAll(asked).repartition("block").sortWithinPartitions("block", "asks")
+    found = met.mapInArrow(search, "query_id long, row long, id long, score long")
     order = Window.partitionBy("query_id", "row").orderBy(F.col("score").desc(), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
+def _answers(postings: Postings, ids: np.ndarray, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The ``k`` best vectors of a block, whose ids are ``ids``, for each query."""
+    lists, dims, out = queries.column("v"), postings.vectors.shape[1], []
+    # What a query has beyond the longest vector would meet zeros.
+    q = _matrix(lists, max(dims, _longest(lists)))[:, :dims]
+    for j, (query_id, row) in enumerate(zip(queries.column("id").to_pylist(), queries.column("row").to_pylist(), strict=True)):
+        found = postings.search(q[j], k, ids == query_id)
+        score = postings.vectors[found] @ q[j]
+        best = np.lexsort((ids[found], -score))[:k]
+        out += [(query_id, row, x, s) for x, s in zip(ids[found][best].tolist(), score[best].tolist(), strict=True)]
+    columns = list(zip(*out, strict=True)) or [[], [], [], []]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "row", "id", "score"])
+
+
 def _longest(lists: pa.Array) -> int:
     """Length of the longest list."""
     return int(np.diff(lists.offsets.to_numpy()).max(initial=0))

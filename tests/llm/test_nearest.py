@@ -33,3 +33,12 @@ def test_few_and_unusable_vectors(spark):
     assert [r.v for r in df.orderBy("id").collect()] == [[512, -2], [1024, 2048], None, None, None]
     assert [tuple(r) for r in nearest.top_k(df, df.where("id = 0")).collect()] == [(0, 1, 1, 512 * 1024 - 4096)]
     assert nearest.top_k(df.limit(0), df).count() == 0
+
+
+def test_queries_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 4)
+    df = spark.range(60).select("id", F.array("id", -F.col("id")).alias("v"))
+    found = nearest.top_k(df, df.where("id % 20 = 0"), 2)
+    # A small table of queries grows by the number of blocks, so it must not pass through one process.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.query_id, r.id) for r in found.collect() if r.query_id == 40} == {(40, 59), (40, 58)}
