@@ -15,6 +15,9 @@ A short line that many documents hold between different words gives as many diff
 pieces with one minimiser. The windows of such a common minimiser travel one by one,
 each as its hash and to the bucket of that hash, so that equal windows still meet but
 no bucket gets more than one row of each block.
+
+A text that is there under several ids is searched once. All windows of its later copies start
+earlier, so nothing of them has to travel.
 """
 
 from __future__ import annotations
@@ -29,16 +32,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.llm.stored import documents
+from cartwright.llm.stored import checkpointed, documents, small_side
 from cartwright.llm.words import Words, blocks, mix, runs, word_hashes, words
 
 WINDOW = 20
 #: Words in the runs from which minimisers are chosen: long enough to be rare.
 RUN = 6
-#: 2**26 bits: 8 MB.
-MAP_BITS = 26
-#: Windows of a minimiser with more pieces than this travel one by one.
-COMMON = 1000
+#: 2**28 bits: 32 MB. Some ten million repeated minimisers fill few of them, so little else is sent.
+MAP_BITS = 28
+#: Windows of a minimiser with more pieces than this travel one by one. So many pieces take a few MB.
+COMMON = 20_000
 
 _LAST = np.iinfo(np.int64).max
 
@@ -253,6 +256,14 @@ def _cut(data: bytes, start: np.ndarray, end: np.ndarray, gone: np.ndarray) -> s
     return b"".join(parts).decode()
 
 
+def _mark_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` (with _id and _tie, a hash of the text) with ``_copy``: whether a smaller id has the same text."""
+    same = docs.groupBy(F.col("_tie").alias("_same")).agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
+    same = small_side(checkpointed(same.where("_first < _last").select("_same", "_first")))
+    marked = docs.join(same, F.col("_tie") == F.col("_same"), "left")
+    return marked.select(*[f"`{c}`" for c in docs.columns], F.coalesce(F.col("_id") > F.col("_first"), F.lit(False)).alias("_copy"))
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = WINDOW) -> DataFrame:
     """Remove each word covered by a window of words that also starts earlier in the corpus.
 
@@ -261,19 +272,22 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     as one document. Windows are judged on the input, not on what is left. Adds ``n_words`` and ``n_removed``; other columns
     are kept, and texts without a repeat stay as they are. NULL and texts shorter than a window have no repeats.
     """
-    order = [F.coalesce(doc_id, F.lit(_LAST)).cast("long").alias("id"), F.xxhash64(text).alias("tie")]
-    spans = repeated_spans(docs.select(*order, F.col(text).alias("text")), "text", window)
+    marked = _mark_copies(docs.withColumns({"_id": F.coalesce(doc_id, F.lit(_LAST)).cast("long"), "_tie": F.xxhash64(text)}))
+    searched = marked.where("NOT _copy").select(F.col("_id").alias("id"), F.col("_tie").alias("tie"), F.col(text).alias("text"))
+    spans = repeated_spans(searched, "text", window)
     spans = spans.groupBy(F.col("id").alias("_doc"), F.col("tie").alias("_text")).agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
     schema = T.StructType([f for f in docs.schema if f.name not in ("n_words", "n_removed")] + [T.StructField(c, T.LongType()) for c in ("n_words", "n_removed")])
     kept = [f"`{f.name}`" for f in schema[:-2]]
-    joined = docs.withColumns({"_id": order[0], "_tie": order[1]}).join(spans, (F.col("_id") == F.col("_doc")) & (F.col("_tie") == F.col("_text")), "left")
+    joined = marked.join(spans, (F.col("_id") == F.col("_doc")) & (F.col("_tie") == F.col("_text")), "left")
     where = [f.name for f in schema].index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
             found = words(batch.column(text))
             spans, column = batch.column("_spans"), batch.column(text)
-            removed, changed = np.zeros(batch.num_rows, np.int64), {}
+            n_words = np.diff(found.first)
+            whole = batch.column("_copy").to_numpy(zero_copy_only=False) & (n_words >= window)
+            removed, changed = np.where(whole, n_words, 0), dict.fromkeys(np.flatnonzero(whole).tolist(), "")
             for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 low, high = found.first[i], found.first[i + 1]
                 gone = np.zeros(high - low + 1, np.int32)
@@ -288,12 +302,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             if changed:
                 mask = np.zeros(batch.num_rows, bool)
                 mask[list(changed)] = True
-                column = pc.replace_with_mask(column, pa.array(mask), pa.array(list(changed.values()), column.type))
+                column = pc.replace_with_mask(column, pa.array(mask), pa.array([changed[i] for i in sorted(changed)], column.type))
             columns = batch.columns[: len(kept)]
             columns[where] = column
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(found.first)), pa.array(removed)], schema.names)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words), pa.array(removed)], schema.names)
 
-    return joined.select(*kept, "_spans").mapInArrow(cut, schema)
+    return joined.select(*kept, "_spans", "_copy").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,18 @@ def test_common_minimisers_equal_dictionary_of_windows(spark):
     for r in passages.repeated_spans(docs, "text", common=3).collect():
         found.setdefault(r.id, set()).update(range(r.first, r.last))
     assert {i: len(gone) for i, gone in found.items()} == {i: n for i, (_, n) in brute(rows, 20).items() if n}
+
+
+def test_copies_of_a_text_are_searched_once(spark, monkeypatch):
+    texts = [" ".join(f"{kind}{i}" for i in range(30)) for kind in "ab"]
+    rows = [(i, texts[i % 2]) for i in range(40)] + [(i, "short text") for i in range(40, 50)]
+    searched, search = [], passages.repeated_spans
+
+    def count(docs, *args):
+        searched.append(docs.count())
+        return search(docs, *args)
+
+    monkeypatch.setattr(passages, "repeated_spans", count)
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert searched == [3]
+    assert got == {i: ("", 30) if 1 < i < 40 else (text, 0) for i, text in rows}
