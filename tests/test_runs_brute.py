@@ -9,6 +9,7 @@ import pytest
 
 from cartwright.plans import runs, staging
 from cartwright.sources.io import RAW_ORDERS_SCHEMA, RAW_PRODUCTS_SCHEMA, read_raw
+from cartwright.sources.layers import LayeredTable
 from cartwright.sources.workspace import Workspace
 
 from tests import brute
@@ -79,3 +80,16 @@ def test_margin_column_follows_each_fact_run(spark, data_dir):
     latest = before.agg({"order_date": "max"}).first()[0]
     assert got.where(got.order_date <= latest).where("effective_margin_pct IS NOT NULL").count() == 0
     assert got.where("effective_margin_pct IS NOT NULL").count() > 0
+
+
+def test_replayed_runs_write_each_row_once(spark, tmp_path):
+    """Repeated upserts store their batches only; a replaced key, NULL too, comes back in the table of an earlier run."""
+    table = LayeredTable(Workspace(spark, str(tmp_path)), "t", ["k"])
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("b", 2), ("b", 3)], [("b", 4), (None, 4)], [("c", 5)]]
+    stored = [table.upsert(spark.createDataFrame(rows, "k string, v int")).count() for rows in batches]
+    assert stored == [3, 2, 2, 1]
+    got = [sorted(((r.k or "", r.v) for r in table.table(n).collect())) for n in range(1, 5)]
+    assert got[0] == [("", 1), ("a", 1), ("b", 1)]
+    assert got[1] == [("", 1), ("a", 1), ("b", 2), ("b", 3)]
+    assert got[2] == [("", 4), ("a", 1), ("b", 4)]
+    assert got[3] == [("", 4), ("a", 1), ("b", 4), ("c", 5)]
