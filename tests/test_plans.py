@@ -53,4 +53,6 @@ def test_reports_read_only_needed_columns(wh):
 
 def test_staging_parses_each_payload_once(wh):
     p = _plan(staging.stage_orders(wh.raw_orders()))
-    assert p.count("from_json(StructField(event_id") == 1
+    # Copies are compared as text by their event id alone; all fields are parsed once, from the latest copies.
+    assert p.count("from_json(StructField(event_id,StringType,true), StructField(event_type") == 1
+    assert p.count("from_json(StructField(event_id") == 2
